@@ -91,3 +91,34 @@ def events_replay_benchmark(events: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS) ->
 
 def events_replay_benchmark_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return events_replay_benchmark(read_table(spark, source_dir, "events"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+EVENTS_REPLAY_BENCHMARK_SQL = """
+WITH sent AS (
+  SELECT event_id AS message_no, event_type AS topic, CAST(user_id % 4 AS INTEGER) AS "partition",
+         1704067200000 + (epoch_us(ts) - 1704067200000000) // 86400000 AS sent_ms,
+         CAST(floor(value) AS BIGINT) AS delay_ms
+  FROM events
+  WHERE ts IS NOT NULL AND value IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
+), delivered AS (
+  SELECT *, sent_ms + delay_ms AS received_ms FROM sent
+  UNION ALL
+  SELECT *, sent_ms + delay_ms + 250 FROM sent WHERE message_no % 10 = 0
+), log AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY received_ms, message_no) - 1 AS "offset"
+  FROM delivered
+), arrivals AS (
+  SELECT *, row_number() OVER (ORDER BY received_ms, topic, "partition", "offset") AS arrival FROM log
+), latest AS (
+  SELECT arg_max(received_ms - sent_ms, arrival) AS latency_ms
+  FROM arrivals WHERE arrival <= 4999 GROUP BY message_no
+)
+SELECT (SELECT count(*) FROM log) AS message_count,
+       (SELECT count(*) // 30 FROM log) AS throughput_per_s,
+       count(*) AS sample_size,
+       CAST(coalesce(sum(latency_ms), 0) AS BIGINT) AS total_latency_ms,
+       CAST(sum(latency_ms) // count(*) AS BIGINT) AS avg_latency_ms
+FROM latest
+"""
