@@ -18,8 +18,10 @@ MESSAGE_NO_BLOCK = 4096
 
 def acked_records(published: DataFrame) -> DataFrame:
     """One row per acknowledged position, from the earliest send that claims it:
-    run_id, topic, partition, offset, key, value, send_ms."""
-    first = F.min(F.struct("send_ms", "key", "value")).alias("__first")
+    run_id, topic, partition, offset, key, value, send_ms.  Sends tied on
+    send_ms are ordered by key, then value, with missing text last."""
+    order = F.struct("send_ms", F.col("key").isNull(), "key", F.col("value").isNull(), "value")
+    first = F.min_by(F.struct("send_ms", "key", "value"), order).alias("__first")
     return (published.where(F.col("acked"))
             .groupBy(*POSITION).agg(first)
             .select(*POSITION, "__first.key", "__first.value", "__first.send_ms"))
@@ -188,9 +190,12 @@ def retention_overrun_reads_job(spark: SparkSession, source_dir: str) -> DataFra
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 _ACKED_SQL = """
-SELECT run_id, topic, "partition", "offset", arg_min(key, (send_ms, key, value)) AS key,
-       arg_min(value, (send_ms, key, value)) AS value, min(send_ms) AS send_ms
-FROM published WHERE acked GROUP BY run_id, topic, "partition", "offset"
+SELECT run_id, topic, "partition", "offset", f.key AS key, f.value AS value, f.send_ms AS send_ms
+FROM (
+  SELECT run_id, topic, "partition", "offset",
+         arg_min({'key': key, 'value': value, 'send_ms': send_ms},
+                 (send_ms, key IS NULL, key, value IS NULL, value)) AS f
+  FROM published WHERE acked GROUP BY run_id, topic, "partition", "offset")
 """
 
 LOST_MESSAGES_AUDIT_SQL = f"""

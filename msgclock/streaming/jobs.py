@@ -105,8 +105,8 @@ def replay_equals_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_redeliveries_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each record's first receipt, with redelivered copies dropped."""
     ws = _Workspace(spark, "dedup")
-    table = KeyedUpsertLog(ws.sink, ["run_id", "topic", "partition", "offset"], FIRST_RECEIPT_SCHEMA,
-                           wins=-F.col("received_ms"))
+    # The state already holds the first receipt so far, so the latest batch's row wins.
+    table = KeyedUpsertLog(ws.sink, ["run_id", "topic", "partition", "offset"], FIRST_RECEIPT_SCHEMA)
     _replay_deliveries(spark, source_dir, ws, lambda s: first_receipts_writer(s, table, ws.checkpoint))
     return table.read(spark)
 
@@ -256,10 +256,13 @@ WHERE status = 'ok' GROUP BY run_id, message_no
 REPLAY_EQUALS_BATCH_SQL = SPARK_LATENCY_BENCHMARK_SQL
 
 DEDUP_REDELIVERIES_STREAM_SQL = """
-SELECT run_id, topic, "partition", "offset", arg_min(key, received_ms) AS key,
-       arg_min(value, received_ms) AS value, arg_min(log_time, received_ms) AS log_time,
-       min(received_ms) AS received_ms
-FROM deliveries GROUP BY run_id, topic, "partition", "offset"
+SELECT run_id, topic, "partition", "offset", f.key AS key, f.value AS value, f.log_time AS log_time,
+       f.received_ms AS received_ms
+FROM (
+  SELECT run_id, topic, "partition", "offset",
+         arg_min({'key': key, 'value': value, 'log_time': log_time, 'received_ms': received_ms},
+                 (received_ms, value IS NULL, value, key IS NULL, key, log_time)) AS f
+  FROM deliveries GROUP BY run_id, topic, "partition", "offset")
 """
 
 WINDOWED_THROUGHPUT_STREAM_SQL = """
