@@ -11,6 +11,8 @@ Everything runs as built-in expressions (one JSON parse per row, in the JVM).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,15 +45,33 @@ def _to_long(text: Column) -> Column:
     return text.try_cast(T.DecimalType(38, 18)).try_cast(T.LongType())
 
 
-def decode_payload(value: Column | str = "value") -> Column:
-    """Decode a payload into ``struct<message_no bigint, sent_ms bigint, status string>``.
+# The canonical wire text, as the producer writes it: no spaces, plain decimal
+# integers without leading zeros, at most 18 digits (always within bigint).
+_CANONICAL = r'^[{]"message_no":-?(0|[1-9][0-9]{0,17}),"Time":-?(0|[1-9][0-9]{0,17})[}]$'
+_TIME_KEY = ',"Time":'
+
+
+def parse_payload(value: Column | str = "value") -> Column:
+    """Parse the payload text into ``struct<message_no, Time, _corrupt_record>`` of strings."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.from_json(value, _PAYLOAD_TEXT_SCHEMA, _PARSE_OPTIONS)
+
+
+def _canonical_fields(value: Column) -> tuple[Column, Column]:
+    """message_no and Time of a payload known to be in canonical form, cut out
+    around the fixed field names (plain substring searches, no regex)."""
+    m = F.substring_index(F.substring_index(value, _TIME_KEY, 1), ":", -1)
+    t = F.substring_index(F.substring_index(value, _TIME_KEY, -1), "}", 1)
+    return m.cast(T.LongType()), t.cast(T.LongType())
+
+
+def decode_parsed(parsed: Column) -> Column:
+    """``struct<message_no bigint, sent_ms bigint, status string>`` from a parsed payload.
 
     ``status`` is the first that applies: ``malformed`` (NULL, empty, or not a
     JSON object; both fields NULL), ``bad_time`` (no numeric ``Time``),
     ``bad_message_no`` (no numeric ``message_no``), else ``ok``.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value, _PAYLOAD_TEXT_SCHEMA, _PARSE_OPTIONS)
     malformed = parsed.isNull() | parsed.getField(_CORRUPT).isNotNull()
     message_no = F.when(~malformed, _to_long(parsed.getField("message_no")))
     sent_ms = F.when(~malformed, _to_long(parsed.getField("Time")))
@@ -63,18 +83,45 @@ def decode_payload(value: Column | str = "value") -> Column:
                     status.alias("status"))
 
 
-def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_payload(value: Column | str = "value") -> Column:
+    """Decode a payload into ``struct<message_no bigint, sent_ms bigint, status string>``
+    in one expression (see ``decode_parsed``); ``with_decoded`` is the faster
+    form for whole tables."""
+    return decode_parsed(parse_payload(value))
+
+
+def with_decoded(df: DataFrame, value: str = "value", metrics_name: str | None = None) -> DataFrame:
     """Add ``message_no``, ``sent_ms`` and ``status`` decoded from ``value``.
 
-    The struct is materialised in its own projection so the JSON text is
-    parsed once per row, whatever reads the three fields afterwards.
+    Payloads in the canonical wire form -- nearly all of them -- are checked
+    with one pattern match and their two numbers cut out around the field
+    names; only the others go through the JSON parser, which sits in its own
+    projection and runs only for those rows.
+
+    The rows decoded per status are recorded as observed metrics (named
+    ``metrics_name``, by default a fresh ``payload_status_*`` name), readable
+    from the query's progress or an ``Observation``.  The observation also
+    keeps later filters on the decoded columns above the decoding: pushed
+    below it, a filter would repeat the whole decoding expression per row.
     """
-    tmp = "__decoded"
-    return (df.withColumn(tmp, decode_payload(value))
-              .withColumns({"message_no": F.col(f"{tmp}.message_no"),
-                            "sent_ms": F.col(f"{tmp}.sent_ms"),
-                            "status": F.col(f"{tmp}.status")})
-              .drop(tmp))
+    v = F.col(value)
+    canon, parsed, decoded = "__canonical", "__parsed", "__decoded"
+    m, t = _canonical_fields(v)
+    fast = F.struct(F.col("__m").alias("message_no"), F.col("__t").alias("sent_ms"),
+                    F.lit(OK).alias("status"))
+    out = (df.withColumn(canon, F.coalesce(v.rlike(_CANONICAL), F.lit(False)))
+             .withColumns({"__m": F.when(F.col(canon), m), "__t": F.when(F.col(canon), t)})
+             .withColumn(parsed, F.when(~F.col(canon), parse_payload(v)))
+             .withColumn(decoded, F.when(F.col(canon), fast)
+                         .otherwise(decode_parsed(F.col(parsed))))
+             .withColumns({"message_no": F.col(f"{decoded}.message_no"),
+                           "sent_ms": F.col(f"{decoded}.sent_ms"),
+                           "status": F.col(f"{decoded}.status")})
+             .drop(canon, parsed, decoded, "__m", "__t"))
+    name = metrics_name or f"payload_status_{uuid.uuid4().hex[:12]}"
+    counts = [F.count(F.when(F.col("status") == s, 1)).alias(s)
+              for s in (OK, MALFORMED, BAD_TIME, BAD_MESSAGE_NO)]
+    return out.observe(name, *counts)
 
 
 def encode_payload(message_no: Column | str = "message_no",
