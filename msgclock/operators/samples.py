@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from msgclock.functions.payload import OK
 from msgclock.operators.deliveries import decode_deliveries, with_latency
-from msgclock.operators.topn import first_n_per_group
+from msgclock.operators.topn import bucket_counts, first_n_per_group
 from msgclock.sources.tables import ARRIVAL_ORDER
 
 # The measuring job admits the first 4,999 records of a run into its sample.
@@ -44,19 +44,32 @@ def integer_throughput(count: Column, duration_s: Column) -> Column:
     return F.when(duration_s > 0, truncating_div(count, duration_s)).cast("long")
 
 
+def arrival_histogram(messages: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Deliveries per run and second of consumer clock (``__bucket``, ``__rows``).
+
+    Small (runs x seconds), it both prunes the first-arrivals ranking and
+    gives each run's message count without another pass over the log.
+    """
+    return bucket_counts(messages, by, F.col("received_ms"), 1000)
+
+
 def first_arrivals(messages: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS,
                    by: Sequence[str] = ("run_id",),
-                   order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+                   order_cols: Sequence[str] = ARRIVAL_ORDER, prune: bool = True,
+                   histogram: DataFrame | None = None) -> DataFrame:
     """The first ``n`` deliveries of each run in arrival order, numbered from 1 in ``arrival``.
 
     Arrival order is (received_ms, topic, partition, offset); whole-row
-    repeats are separate deliveries and tie.  Buckets of one second of
-    consumer clock prune everything after the n-th arrival before ranking.
-    ``order_cols`` must start with ``received_ms``.
+    repeats are separate deliveries and tie.  With ``prune``, buckets of one
+    second of consumer clock after the n-th arrival are dropped before any
+    ranking (``histogram`` may pass ``arrival_histogram`` of the same rows);
+    without it -- for input already bounded, like one micro-batch -- only
+    the salted two-phase ranking runs.  ``order_cols`` must start with
+    ``received_ms``.
     """
     return first_n_per_group(messages, n, by, [F.col(c).asc() for c in order_cols],
-                             lead=F.col(order_cols[0]), bucket_width=1000,
-                             rank_col="arrival")
+                             lead=F.col(order_cols[0]) if prune else None, bucket_width=1000,
+                             rank_col="arrival", counts=histogram)
 
 
 def latest_latency(latencies: DataFrame, order_col: Column | None = None,
@@ -87,7 +100,8 @@ def sample_summary(sample: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFr
 
 def sample_slots(messages: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS,
                  by: Sequence[str] = ("run_id",),
-                 order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+                 order_cols: Sequence[str] = ARRIVAL_ORDER,
+                 histogram: DataFrame | None = None) -> DataFrame:
     """The ok deliveries among the first ``n`` arrivals of each run, with latency.
 
     Every arrival takes a slot whatever its payload; slots holding a bad
@@ -95,20 +109,21 @@ def sample_slots(messages: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS,
     message_no, sent_ms, latency_ms.
     """
     cols = list(dict.fromkeys([*by, *order_cols]))
-    slots = first_arrivals(messages.select(*cols, "value"), n, by, order_cols)
+    slots = first_arrivals(messages.select(*cols, "value"), n, by, order_cols, histogram=histogram)
     decoded = decode_deliveries(slots, keep=[*cols, "arrival"])
     return with_latency(decoded.where(F.col("status") == OK)).drop("status")
 
 
 def latency_sample(messages: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS,
                    by: Sequence[str] = ("run_id",),
-                   order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+                   order_cols: Sequence[str] = ARRIVAL_ORDER,
+                   histogram: DataFrame | None = None) -> DataFrame:
     """The sample of the measuring job: among the first ``n`` arrivals of a run,
     the ok ones, and for each message number the latency of its latest one.
 
     Bad payloads and duplicates use up slots, so the sample can hold fewer
     than ``n`` messages.  Columns: ``by``, message_no, latency_ms.
     """
-    ok = sample_slots(messages, n, by, order_cols)
+    ok = sample_slots(messages, n, by, order_cols, histogram)
     return (ok.groupBy(*by, "message_no")
               .agg(F.max_by("latency_ms", "arrival").alias("latency_ms")))

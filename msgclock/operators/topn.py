@@ -29,16 +29,29 @@ from msgclock.operators.broadcast import checked_broadcast
 DEFAULT_SALT = 16
 
 
+def bucket_counts(df: DataFrame, group_cols: Sequence[str], lead: Column,
+                  bucket_width: int = 1000) -> DataFrame:
+    """Rows per (group, bucket of ``lead``): the small histogram the pruning step uses.
+
+    Map-side combined, so only one row per group and bucket is shuffled.
+    It can be computed once and shared, e.g. to also give per-group counts.
+    """
+    return (df.groupBy(*group_cols, floor_to(lead, bucket_width).alias("__bucket"))
+            .agg(F.count(F.lit(1)).alias("__rows")))
+
+
 def first_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str],
                       order: Sequence[Column], lead: Column | None = None,
                       bucket_width: int = 1000, salt: int = DEFAULT_SALT,
-                      rank_col: str = "rank") -> DataFrame:
+                      rank_col: str = "rank", counts: DataFrame | None = None) -> DataFrame:
     """Keep the first ``n`` rows of each group in ``order``, numbered 1..n in ``rank_col``.
 
     ``lead`` is a numeric column that never decreases along ``order`` (the
     first sort key, or its negation for a descending sort); when given, whole
     buckets of ``bucket_width`` beyond the n-th row are pruned before any
-    ranking.  Ties in ``order`` are broken arbitrarily.
+    ranking.  ``counts`` may pass a histogram already computed by
+    ``bucket_counts`` with the same lead and width.  Ties in ``order`` are
+    broken arbitrarily.
     """
     group_cols = list(group_cols)
     if n <= 0:
@@ -47,7 +60,8 @@ def first_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str],
     if lead is not None:
         bucket = "__bucket"
         with_bucket = df.withColumn(bucket, floor_to(lead, bucket_width))
-        counts = with_bucket.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("__rows"))
+        if counts is None:
+            counts = bucket_counts(df, group_cols, lead, bucket_width)
         w = (Window.partitionBy(*group_cols).orderBy(bucket)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         cutoffs = (counts

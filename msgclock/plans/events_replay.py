@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgclock.functions.payload import encode_key, encode_payload
-from msgclock.operators.samples import (DEFAULT_SAMPLE_SLOTS, integer_throughput,
+from msgclock.operators.samples import (DEFAULT_SAMPLE_SLOTS, arrival_histogram, integer_throughput,
                                         latency_sample, truncating_div)
 from msgclock.sources.tables import read_table
 
@@ -74,9 +74,11 @@ def events_replay_benchmark(events: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS) ->
     """
     log = events_message_log(events).withColumn("run_id", F.lit(0).cast("long"))
     order = ["received_ms", "topic", "partition", "message_no"]
-    sample = latency_sample(log.select("run_id", *order, "value"), n, ["run_id"], order)
-    both = (log.select(F.lit(1).alias("__msg"), F.lit(None).cast("long").alias("latency_ms"))
-            .unionByName(sample.select(F.lit(0).alias("__msg"), "latency_ms")))
+    histogram = arrival_histogram(log).checkpoint(eager=True)
+    sample = latency_sample(log.select("run_id", *order, "value"), n, ["run_id"], order,
+                            histogram=histogram)
+    both = (histogram.select(F.col("__rows").alias("__msg"), F.lit(None).cast("long").alias("latency_ms"))
+            .unionByName(sample.select(F.lit(0).cast("long").alias("__msg"), "latency_ms")))
     totals = both.agg(F.sum("__msg").cast("long").alias("message_count"),
                       F.count("latency_ms").alias("sample_size"),
                       F.coalesce(F.sum("latency_ms"), F.lit(0)).cast("long").alias("total_latency_ms"))
