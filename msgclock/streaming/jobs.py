@@ -15,12 +15,15 @@ from pyspark.sql import types as T
 
 from msgclock.plans.benchmark import (SPARK_LATENCY_BENCHMARK_SQL, assemble_summaries,
                                       spark_latency_benchmark)
+from msgclock.operators.broadcast import checked_broadcast
+from msgclock.plans.benchmark import flink_runs
 from msgclock.plans.payloads import DECODE_PAYLOAD_SQL_TEMPLATE, DECODED_DELIVERIES_SQL
+from msgclock.plans.report import FLINK_LATENCY_ECHO_SQL
 from msgclock.session import scratch_path
 from msgclock.sources.subscriptions import read_subscribed
 from msgclock.sources.tables import DELIVERIES_SCHEMA, read_table
 from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WINDOW_POSITION_SCHEMA,
-                                        first_receipts_writer, latest_latency_table, measure_stream,
+                                        echo_writer, first_receipts_writer, read_echo_rows, with_restarts, latest_latency_table, measure_stream,
                                         merge_batch_latest, multi_sink_batch, publish_delivery_join,
                                         read_running_sample, read_summed_counts, read_tap_metrics,
                                         read_windowed_throughput, running_count_writer,
@@ -56,6 +59,25 @@ def _replay_deliveries(spark: SparkSession, source_dir: str, ws: _Workspace, bui
     replay_in_phases(deliveries, ws.source, start)
 
 
+def flink_latency_echo_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Echo the raw values of Flink runs' deliveries to a text sink and record each
+    one's live latency line, checkpointed every micro-batch and restarted from the
+    checkpoint after a failure (up to 4 times, 10 s apart); return the echoed rows
+    with the per-run failure flag."""
+    ws = _Workspace(spark, "echo")
+    text, rows = ws.path("echo-text"), ws.path("echo-rows")
+    runs = checked_broadcast(flink_runs(read_table(spark, source_dir, "bench_runs")).select("run_id"))
+    deliveries = read_table(spark, source_dir, "deliveries").join(runs, "run_id", "left_semi")
+
+    def start():
+        return echo_writer(read_sliced_stream(spark, ws.source, "deliveries"), text, rows,
+                           ws.checkpoint, trigger_seconds=None)
+
+    write_time_slices(deliveries, ws.source)
+    with_restarts(lambda: run_until_caught_up(start()))
+    return read_echo_rows(spark, rows)
+
+
 def checkpointed_latency_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode deliveries as a stream and append per-record latency to a parquet table."""
     ws = _Workspace(spark, "latency-stream")
@@ -255,6 +277,8 @@ WHERE status = 'ok' GROUP BY run_id, message_no
 
 REPLAY_EQUALS_BATCH_SQL = SPARK_LATENCY_BENCHMARK_SQL
 
+FLINK_LATENCY_ECHO_SQL = FLINK_LATENCY_ECHO_SQL
+
 DEDUP_REDELIVERIES_STREAM_SQL = """
 SELECT run_id, topic, "partition", "offset", f.key AS key, f.value AS value, f.log_time AS log_time,
        f.received_ms AS received_ms
