@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from msgclock.functions.timeutil import epoch_ms
 from msgclock.operators.broadcast import checked_broadcast
 from msgclock.operators.deliveries import ok_latencies
+from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.operators.scan import ordered_scan
 from msgclock.plans.payloads import DECODED_DELIVERIES_SQL
 from msgclock.sources.tables import ARRIVAL_ORDER, POSITION, read_table
@@ -87,6 +88,21 @@ def end_to_end_latency_join(published: DataFrame, deliveries: DataFrame) -> Data
                     (F.col("received_ms") - F.col("send_ms")).alias("end_to_end_ms")))
 
 
+def ack_latency_per_run(published: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per run, producer-to-broker delay of acknowledged records that were delivered:
+    append_ms = broker append time (log_time, whole ms) - send time of the
+    earliest send claiming the position.  Records, exact nearest-rank p50 and
+    p99, and the maximum."""
+    sends = acked_records(published).select(*POSITION, "send_ms")
+    appended = (deliveries.groupBy(*POSITION)
+                .agg(F.min(epoch_ms("log_time")).alias("__log_ms")))
+    both = sends.join(appended, POSITION, "inner").withColumn(
+        "append_ms", F.col("__log_ms") - F.col("send_ms"))
+    return nearest_rank_percentiles(both, ["run_id"], "append_ms",
+                                    {"p50_append_ms": 50, "p99_append_ms": 99},
+                                    rows_col="records", max_col="max_append_ms")
+
+
 def send_failure_rate(published: DataFrame) -> DataFrame:
     """Per run, sends acknowledged, failed and unanswered (whole-row repeats once)."""
     sends = published.distinct()
@@ -168,6 +184,11 @@ def end_to_end_latency_join_job(spark: SparkSession, source_dir: str) -> DataFra
                                    read_table(spark, source_dir, "deliveries"))
 
 
+def ack_latency_per_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ack_latency_per_run(read_table(spark, source_dir, "published"),
+                               read_table(spark, source_dir, "deliveries"))
+
+
 def send_failure_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return send_failure_rate(read_table(spark, source_dir, "published"))
 
@@ -242,6 +263,21 @@ FROM deliveries d JOIN ({_ACKED_SQL}) a
   ON d.run_id = a.run_id AND d.topic = a.topic AND d."partition" = a."partition" AND d."offset" = a."offset"
 """
 
+ACK_LATENCY_PER_RUN_SQL = f"""
+WITH a AS (
+  SELECT s.run_id, min(epoch_ms(d.log_time)) - s.send_ms AS append_ms
+  FROM ({_ACKED_SQL}) s JOIN deliveries d
+    ON d.run_id = s.run_id AND d.topic = s.topic AND d."partition" = s."partition" AND d."offset" = s."offset"
+  GROUP BY s.run_id, s.topic, s."partition", s."offset", s.send_ms),
+k AS (SELECT run_id, append_ms, row_number() OVER (PARTITION BY run_id ORDER BY append_ms) AS rn,
+             count(*) OVER (PARTITION BY run_id) AS n FROM a)
+SELECT run_id, max(n) AS records,
+       min(append_ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50_append_ms,
+       min(append_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99_append_ms,
+       max(append_ms) AS max_append_ms
+FROM k GROUP BY run_id
+"""
+
 SEND_FAILURE_RATE_SQL = """
 SELECT run_id, count(*) AS sends, count(*) FILTER (WHERE acked) AS acked,
        count(*) FILTER (WHERE NOT acked) AS failed, count(*) FILTER (WHERE acked IS NULL) AS unknown,

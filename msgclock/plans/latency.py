@@ -24,6 +24,15 @@ def latency_percentiles_per_topic(deliveries: DataFrame) -> DataFrame:
         rows_col="rows", max_col="max_ms")
 
 
+def latency_percentiles_per_run(deliveries: DataFrame) -> DataFrame:
+    """Exact nearest-rank p50/p90/p99 and max latency per run over ok deliveries
+    (copies once): the per-run companion of the per-topic percentiles."""
+    lat = ok_latencies(deliveries)
+    return nearest_rank_percentiles(lat, ["run_id"], "latency_ms",
+                                    {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99},
+                                    rows_col="rows", max_col="max_ms")
+
+
 def latency_histogram(deliveries: DataFrame, bucket_ms: int = 10) -> DataFrame:
     """Per run, deliveries per latency bucket of ``bucket_ms`` (rounded toward minus infinity)."""
     lat = ok_latencies(deliveries)
@@ -167,6 +176,7 @@ def _deliveries_job(fn):
 
 
 latency_percentiles_per_topic_job = _deliveries_job(latency_percentiles_per_topic)
+latency_percentiles_per_run_job = _deliveries_job(latency_percentiles_per_run)
 latency_histogram_job = _deliveries_job(latency_histogram)
 slowest_messages_top_k_job = _deliveries_job(slowest_messages_top_k)
 sliding_window_latency_job = _deliveries_job(sliding_window_latency)
@@ -204,6 +214,20 @@ SELECT topic, max(n) AS rows,
 FROM r GROUP BY topic
 """
 
+LATENCY_PERCENTILES_PER_RUN_SQL = f"""
+WITH r AS (
+  SELECT run_id, latency_ms,
+         row_number() OVER (PARTITION BY run_id ORDER BY latency_ms) AS rn,
+         count(*) OVER (PARTITION BY run_id) AS n
+  FROM ({OK_LATENCIES_SQL}))
+SELECT run_id, max(n) AS rows,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50_ms,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 90 * n) AS p90_ms,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99_ms,
+       max(latency_ms) AS max_ms
+FROM r GROUP BY run_id
+"""
+
 LATENCY_HISTOGRAM_SQL = f"""
 SELECT run_id, CAST(floor(latency_ms / 10.0) * 10 AS BIGINT) AS bucket_start_ms, count(*) AS rows
 FROM ({OK_LATENCIES_SQL}) GROUP BY ALL
