@@ -8,12 +8,13 @@ time 250 ms later so that last-write-wins is exercised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgclock.functions.payload import encode_key, encode_payload
 from msgclock.operators.samples import (DEFAULT_SAMPLE_SLOTS, arrival_histogram, integer_throughput,
                                         latency_sample, truncating_div)
+from msgclock.operators.scan import ordered_scan
 from msgclock.sources.tables import read_table
 
 # Send-time origin: 2024-01-01 00:00:00 UTC in epoch milliseconds; events start that day.
@@ -33,11 +34,10 @@ def events_message_log(events: DataFrame, with_offsets: bool = False) -> DataFra
 
     Events lacking ``ts``, ``value``, ``user_id`` or ``event_type`` are skipped.
     Offsets number deliveries per (topic, partition) in (received_ms,
-    message_no) order.  They are only needed for display: within equal
-    (received_ms, topic, partition) the offset order equals message_no
-    order, so the benchmark orders by message_no instead and skips the
-    per-partition numbering (a window that would put a whole topic
-    partition into one task).
+    message_no) order, by an ordered scan over one-second buckets so no
+    topic partition is numbered in a single task.  The benchmark does not
+    need them: within equal (received_ms, topic, partition) the offset
+    order equals message_no order, so it orders by message_no instead.
     """
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2024-01-01 00:00:00', ts)")
     sent = (events
@@ -60,8 +60,9 @@ def events_message_log(events: DataFrame, with_offsets: bool = False) -> DataFra
                    encode_payload("message_no", "sent_ms").alias("value"),
                    "received_ms", "message_no", "sent_ms"))
     if with_offsets:
-        w = Window.partitionBy("topic", "partition").orderBy("received_ms", "message_no")
-        log = log.withColumn("offset", (F.row_number().over(w) - 1).cast("long"))
+        numbered = ordered_scan(log, ["topic", "partition"], ["received_ms", "message_no"],
+                                "received_ms", 1000, row_number="__n")
+        log = numbered.withColumn("offset", F.col("__n") - 1).drop("__n")
     return log
 
 

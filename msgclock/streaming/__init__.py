@@ -1 +1 @@
-"""streaming"""
+"""Checkpointed Structured Streaming jobs and exactly-once per-batch sinks."""

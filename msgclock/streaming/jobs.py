@@ -20,7 +20,7 @@ from msgclock.plans.benchmark import flink_runs
 from msgclock.plans.payloads import DECODE_PAYLOAD_SQL_TEMPLATE, DECODED_DELIVERIES_SQL
 from msgclock.plans.report import FLINK_LATENCY_ECHO_SQL
 from msgclock.session import scratch_path
-from msgclock.sources.subscriptions import read_subscribed
+from msgclock.sources.subscriptions import read_subscribed, subscription_filter
 from msgclock.sources.tables import DELIVERIES_SCHEMA, read_table
 from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WINDOW_POSITION_SCHEMA,
                                         echo_writer, first_receipts_writer, read_echo_rows, with_restarts, latest_latency_table, measure_stream,
@@ -110,8 +110,10 @@ def replay_equals_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = read_table(spark, source_dir, "bench_runs")
     counts_path, slots_path = ws.path("counts"), ws.path("slots")
 
+    subs = subscription_filter(runs)
+
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        msgs = read_subscribed(df, runs).persist()
+        msgs = read_subscribed(df, subscriptions=subs).persist()
         try:
             store_batch_counts(msgs, counts_path, batch_id)
             store_batch_slots(msgs, slots_path, batch_id)
