@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgclock.session import cut_lineage
+
 # Largest row count broadcast to every executor.  The sides broadcast by the
 # jobs are per-run or per-topic tables of a few narrow columns, so this keeps
 # the broadcast well under the default 8 GB limit even for wide rows.
@@ -20,7 +22,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     read the same stored rows and the lineage is cut, so a lost executor does
     not recompute the aggregate that produced it.
     """
-    stored = df.checkpoint(eager=True)
+    stored = cut_lineage(df)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

@@ -15,6 +15,7 @@ from msgclock.functions.payload import encode_key, encode_payload
 from msgclock.operators.samples import (DEFAULT_SAMPLE_SLOTS, arrival_histogram, integer_throughput,
                                         latency_sample, truncating_div)
 from msgclock.operators.scan import ordered_scan
+from msgclock.session import cut_lineage
 from msgclock.sources.tables import read_table
 
 # Send-time origin: 2024-01-01 00:00:00 UTC in epoch milliseconds; events start that day.
@@ -75,7 +76,7 @@ def events_replay_benchmark(events: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS) ->
     """
     log = events_message_log(events).withColumn("run_id", F.lit(0).cast("long"))
     order = ["received_ms", "topic", "partition", "message_no"]
-    histogram = arrival_histogram(log).checkpoint(eager=True)
+    histogram = cut_lineage(arrival_histogram(log))
     sample = latency_sample(log.select("run_id", *order, "value"), n, ["run_id"], order,
                             histogram=histogram)
     both = (histogram.select(F.col("__rows").alias("__msg"), F.lit(None).cast("long").alias("latency_ms"))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from msgclock.operators.deliveries import ok_latencies
 from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.plans.latency import OK_LATENCIES_SQL
+from msgclock.session import cut_lineage
 from msgclock.sources.tables import read_table
 
 
@@ -47,7 +48,7 @@ def restart_chains(bench_runs: DataFrame, checkpoint_every: int = 4) -> DataFram
                          F.when(F.col("ptr").isNull(), F.col("depth"))
                          .otherwise(F.col("depth") + 1 + F.col("__d2")).alias("depth")))
         if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+            state = cut_lineage(state)
     # Resolved rows have no pointer left; cycles keep one forever.
     resolved = state.select("run_id",
                             F.when(F.col("ptr").isNull(), F.col("anc")).alias("root_run_id"),

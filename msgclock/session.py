@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any timestamp that is rendered, and
 # adaptive execution so shuffle sizes, broadcast decisions and skewed
@@ -44,19 +45,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running session (``setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting).  Jobs never fall back to a
-    machine-local folder: on a cluster it would not be visible to executors.
+    ``spark.checkpoint.dir`` setting).  Only when none is set and Spark runs
+    in local mode (one machine, as in tests) is a fresh scratch folder
+    created and set; on a cluster a machine-local folder would be invisible
+    to the executors, so the job stops with an error instead.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir (or call "
+                "sparkContext.setCheckpointDir) to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="msgclock-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return it with a fresh lineage,
+    so a lost executor never recomputes what produced it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/msgclock/{name}-{uuid.uuid4().hex[:12]}"
