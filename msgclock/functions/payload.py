@@ -107,17 +107,17 @@ def with_decoded(df: DataFrame, value: str = "value", metrics_name: str | None =
     v = F.col(value)
     canon, parsed, decoded = "__canonical", "__parsed", "__decoded"
     m, t = _canonical_fields(v)
-    fast = F.struct(F.col("__m").alias("message_no"), F.col("__t").alias("sent_ms"),
-                    F.lit(OK).alias("status"))
+    # The cut-out stays in the decoded projection: the parsing projection
+    # runs outside whole-stage code generation, the decoded one inside it.
+    fast = F.struct(m.alias("message_no"), t.alias("sent_ms"), F.lit(OK).alias("status"))
     out = (df.withColumn(canon, F.coalesce(v.rlike(_CANONICAL), F.lit(False)))
-             .withColumns({"__m": F.when(F.col(canon), m), "__t": F.when(F.col(canon), t)})
              .withColumn(parsed, F.when(~F.col(canon), parse_payload(v)))
              .withColumn(decoded, F.when(F.col(canon), fast)
                          .otherwise(decode_parsed(F.col(parsed))))
              .withColumns({"message_no": F.col(f"{decoded}.message_no"),
                            "sent_ms": F.col(f"{decoded}.sent_ms"),
                            "status": F.col(f"{decoded}.status")})
-             .drop(canon, parsed, decoded, "__m", "__t"))
+             .drop(canon, parsed, decoded))
     name = metrics_name or f"payload_status_{uuid.uuid4().hex[:12]}"
     counts = [F.count(F.when(F.col("status") == s, 1)).alias(s)
               for s in (OK, MALFORMED, BAD_TIME, BAD_MESSAGE_NO)]
