@@ -67,6 +67,28 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_topics(spark: SparkSession, path: str, topics: str | Sequence[str], schema: T.StructType,
+                stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to topics of a stored log partitioned by ``topic``: a comma-separated
+    list or a sequence of names, trimmed, empty names dropped, compared exactly.
+
+    The topic filter prunes partition folders, so only the subscribed topics
+    are listed and read; with ``stream`` the log is read as a stream.
+    """
+    names = topics.split(",") if isinstance(topics, str) else list(topics)
+    names = list(dict.fromkeys(t.strip() for t in names if t and t.strip()))
+    if not names:
+        raise ValueError("no topic to subscribe to")
+    if stream:
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        df = reader.parquet(path)
+    else:
+        df = read_log(spark, path, schema)
+    return df.where(F.col("topic").isin(names))
+
+
 def publish_stored(msgs: DataFrame, path: str) -> DataFrame:
     """Write messages as a stored log partitioned by topic and return it as read back."""
     write_log_by(msgs.select("key", "value", "message_no", "sent_ms", "topic"), path, ["topic"])

@@ -109,3 +109,18 @@ def test_stored_log_round_trip_keeps_odd_topics(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, msgs.collect()), key=str)
     assert back.where(F.col("topic") == "007").first().sent_ms == 1704067200000
     assert back.count() == 4
+
+
+def test_read_topics_prunes_to_subscribed_topics(spark):
+    from msgclock.sources.stored_log import PUBLISHED_LOG_SCHEMA, read_topics
+    # Made-up events on three topics, two differing only in case.
+    rows = [(i, dt.datetime(2024, 1, 1), 1, t, 1.0, None)
+            for i, t in enumerate(["a", "A", "b", "a", "b"])]
+    events = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, "
+                                         "event_type string, value double, props string")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    publish_stored(events_as_messages(events), path)
+    got = read_topics(spark, path, " a, ,b", PUBLISHED_LOG_SCHEMA)
+    assert sorted(r.topic for r in got.collect()) == ["a", "a", "b", "b"]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "IN (a,b)" in plan
