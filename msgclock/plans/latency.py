@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgclock.functions.timeutil import floor_to, utc_date
+from msgclock.operators.broadcast import checked_broadcast
 from msgclock.operators.deliveries import ok_latencies
 from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.operators.samples import latest_latency
@@ -99,6 +100,10 @@ def latency_rank_within_run(deliveries: DataFrame) -> DataFrame:
              .select("run_id", "latency_ms", F.col("rank").cast("long"), "__messages"))
     pct = F.when(F.col("__messages") > 1,
                  (F.col("rank") - 1) / (F.col("__messages") - 1)).otherwise(F.lit(0.0))
+    # One row per distinct latency of a run: broadcast when measured small, since a
+    # shuffle join on (run, latency) would send every message of a common latency
+    # value to one task.
+    ranks = checked_broadcast(ranks)
     return (latest.join(ranks, ["run_id", "latency_ms"])
             .select("run_id", "message_no", "latency_ms", "rank", pct.alias("pct_rank")))
 

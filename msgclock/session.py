@@ -7,10 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC for any timestamp that is rendered, and
+# Settings every job relies on: UTC for any timestamp that is rendered,
 # adaptive execution so shuffle sizes, broadcast decisions and skewed
-# partitions are re-planned from runtime statistics.
+# partitions are re-planned from runtime statistics, and the RocksDB state
+# store so streaming state (one row per record for de-duplication) lives off
+# the JVM heap and spills to local disk, with changelog checkpoints.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
