@@ -199,23 +199,6 @@ def merge_run_summaries(table: KeyedUpsertLog, deliveries: DataFrame, bench_runs
     table.merge(summary, version)
 
 
-def upsert_run_summaries_job(spark: SparkSession, source_dir: str, snapshots: int = 3) -> DataFrame:
-    """Merge run summaries measured on growing snapshots of the delivery log (the
-    last one the whole table, merged twice) into a results table keyed by run."""
-    ws = _Workspace(spark, "run-summaries")
-    deliveries = read_table(spark, source_dir, "deliveries")
-    runs = read_table(spark, source_dir, "bench_runs")
-    table = run_summaries_table(ws.sink)
-    cuts = deliveries.approxQuantile("received_ms", [i / snapshots for i in range(1, snapshots)], 0.01)
-    version = 0
-    for cut in cuts:
-        merge_run_summaries(table, deliveries.where(F.col("received_ms") <= cut), runs, version)
-        version += 1
-    merge_run_summaries(table, deliveries, runs, version)
-    merge_run_summaries(table, deliveries, runs, version + 1)
-    return table.read(spark)
-
-
 def multi_sink_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each micro-batch to the text archive, the latency table and per-run
     counts from one read; return the per-run counts."""
@@ -314,10 +297,6 @@ SELECT run_id, message_no,
 FROM ({DECODED_DELIVERIES_SQL}) WHERE status = 'ok' GROUP BY run_id, message_no
 """
 
-UPSERT_RUN_SUMMARIES_SQL = f"""
-SELECT *, (SELECT count(*) FROM deliveries) AS measured_rows FROM ({SPARK_LATENCY_BENCHMARK_SQL})
-"""
-
 MULTI_SINK_BATCHES_SQL = RUNNING_COUNT_STREAM_SQL
 
 READ_VALUE_STREAM_SQL = f"""
