@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgclock.plans.benchmark import (SPARK_LATENCY_BENCHMARK_SQL, assemble_summaries,
-                                      spark_latency_benchmark)
 from msgclock.operators.broadcast import checked_broadcast
-from msgclock.plans.benchmark import flink_runs
+from msgclock.plans.benchmark import (SPARK_LATENCY_BENCHMARK_SQL, assemble_summaries, flink_runs,
+                                      spark_latency_benchmark)
 from msgclock.plans.payloads import DECODE_PAYLOAD_SQL_TEMPLATE, DECODED_DELIVERIES_SQL
 from msgclock.plans.report import FLINK_LATENCY_ECHO_SQL
 from msgclock.session import scratch_path
 from msgclock.sources.subscriptions import read_subscribed, subscription_filter
 from msgclock.sources.tables import DELIVERIES_SCHEMA, read_table
 from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WINDOW_POSITION_SCHEMA,
-                                        echo_writer, first_receipts_writer, read_echo_rows, with_restarts, latest_latency_table, measure_stream,
-                                        merge_batch_latest, multi_sink_batch, publish_delivery_join,
-                                        read_running_sample, read_summed_counts, read_tap_metrics,
-                                        read_windowed_throughput, running_count_writer,
-                                        store_batch_counts, store_batch_slots, tap_batch,
-                                        watermarked_window_counts, windowed_positions_writer)
-from msgclock.streaming.replay import read_sliced_stream, replay_in_phases, run_until_caught_up, write_time_slices
+                                        echo_writer, first_receipts_writer, latest_latency_table,
+                                        measure_stream, merge_batch_latest, multi_sink_batch,
+                                        publish_delivery_join, read_echo_rows, read_running_sample,
+                                        read_summed_counts, read_tap_metrics, read_windowed_throughput,
+                                        running_count_writer, store_batch_counts, store_batch_slots,
+                                        tap_batch, watermarked_window_counts,
+                                        windowed_positions_writer, with_restarts)
+from msgclock.streaming.replay import (read_sliced_stream, replay_in_phases, run_until_caught_up,
+                                       write_time_slices)
 from msgclock.streaming.sinks import KeyedUpsertLog, read_batches
 
 DEFAULT_TOPIC = "bench.lat-a"
@@ -159,8 +160,12 @@ def stream_publish_delivery_join_job(spark: SparkSession, source_dir: str) -> Da
     within one hour of sending."""
     ws = _Workspace(spark, "publish-join")
     pub_src, del_src = ws.path("published"), ws.path("deliveries")
-    write_time_slices(read_table(spark, source_dir, "published"), pub_src, "send_ms", slice_ms=10 ** 12)
-    write_time_slices(read_table(spark, source_dir, "deliveries"), del_src, "received_ms", slice_ms=10 ** 12)
+    # Each log is replayed as one slice (one micro-batch per side), so no
+    # delivery can fall behind the watermarks that bound the join state; a
+    # live stream keeps pairs whose rows arrive within the 2-hour delay.
+    one_slice = 10 ** 13
+    write_time_slices(read_table(spark, source_dir, "published"), pub_src, "send_ms", slice_ms=one_slice)
+    write_time_slices(read_table(spark, source_dir, "deliveries"), del_src, "received_ms", slice_ms=one_slice)
     joined = publish_delivery_join(read_sliced_stream(spark, pub_src, "published", None),
                                    read_sliced_stream(spark, del_src, "deliveries", None))
     run_until_caught_up(joined.writeStream.format("parquet").outputMode("append")
