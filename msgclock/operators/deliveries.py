@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgclock.functions.payload import OK, with_decoded
+from msgclock.functions.timeutil import received_clock
 from msgclock.sources.tables import DELIVERY_COPY_KEY
 
 
@@ -21,6 +22,13 @@ def decode_deliveries(deliveries: DataFrame, keep: list[str] | None = None) -> D
     return with_decoded(deliveries.select(*keep, "value")).drop("value")
 
 
+def with_received(df: DataFrame, clock: str = "row") -> DataFrame:
+    """Stamp each consumed record with ``received_ms``, the consumer clock when it is
+    processed: per row (``"row"``) or once per query or micro-batch (``"batch"``).
+    Store the stamped rows before reusing them; the clock changes on every run."""
+    return df.withColumn("received_ms", received_clock(clock))
+
+
 def with_latency(decoded: DataFrame) -> DataFrame:
     """``latency_ms = received_ms - sent_ms``: signed, never clamped; NULL without ``sent_ms``."""
     return decoded.withColumn("latency_ms", F.col("received_ms") - F.col("sent_ms"))
