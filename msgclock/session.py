@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Read splits and post-shuffle partitions of about 256 MB: large enough to
+    # keep task counts manageable on a multi-terabyte log, small enough to fit
+    # an executor core's memory share without spilling.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,7 +37,12 @@ def build_session(master: str | None = None, app_name: str = "msgclock",
     """Create (or reuse) a session with the recommended settings.
 
     On a cluster leave ``master`` unset so the launcher decides; tests pass
-    ``local[N]``.
+    ``local[N]``.  ``shuffle_partitions`` is the starting number of shuffle
+    partitions, which adaptive execution coalesces toward the advisory
+    size: set it to about the shuffled bytes / 256 MB of the largest job (tens
+    of thousands for a full 100 TB log).  Streaming queries keep the number
+    they were first started with in their checkpoint (it is the number of
+    state store partitions).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
