@@ -55,9 +55,9 @@ def test_stream_job_matches_sql(spark, module_name, query, sql_name):
     run_pair(spark, module_name, query, sql_name, "sf0.001")
 
 
-@pytest.mark.parametrize("query", ["replay_equals_batch", "dedup_redeliveries_stream"])
-def test_stream_job_matches_sql_on_odd_rows(spark, query):
-    run_pair(spark, STREAM_MODULE, query, f"{query.upper()}_SQL", "odd")
+@pytest.mark.parametrize("module_name,query,sql_name", STREAM, ids=[p[1] for p in STREAM])
+def test_stream_job_matches_sql_on_odd_rows(spark, module_name, query, sql_name):
+    run_pair(spark, module_name, query, sql_name, "odd")
 
 
 def test_every_plan_module_has_reference_sql():
