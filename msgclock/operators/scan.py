@@ -2,12 +2,20 @@
 without sending a whole group to one task.
 
 A window ``partitionBy(run_id).orderBy(...)`` sorts all of a run's rows in a
-single task.  Here the order's leading column is cut into buckets (for
-arrival order: one second of consumer clock).  Each (group, bucket) is
-scanned by its own window; a small per-bucket summary table -- one row per
-group and bucket -- is scanned per group to give what came before each
-bucket; the two are joined on (group, bucket).  The largest unit of work is
-one bucket of one group, bounded by the arrival rate, not by the log size.
+single task.  Here the rows are cut into buckets that are contiguous in the
+order.  Each (group, bucket) is scanned by its own window; a small
+per-bucket summary table -- one row per group and bucket -- is scanned per
+group to give what came before each bucket; the two are joined on
+(group, bucket).
+
+Buckets are, by default, the partitions of a range partitioning on
+(group, order columns): Spark samples the key distribution and cuts equal
+shares, splitting even rows with the same leading value by the remaining
+order columns, so no bucket holds more than its share however hot one run
+or one instant is.  The bucketed rows are stored once in the checkpoint
+folder.  ``buckets="time"`` instead cuts the leading column into fixed
+widths (no sampling, no stored copy; a bucket then holds whatever arrived
+in that slice).
 """
 
 from __future__ import annotations
@@ -18,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgclock.functions.timeutil import floor_to
+from msgclock.session import cut_lineage
 
 _B = "__bucket"
 
@@ -27,11 +36,14 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
                  row_number: str | None = None,
                  running_sums: Mapping[str, str] | None = None,
                  prior_maxes: Mapping[str, str] | None = None,
-                 previous: Mapping[str, str] | None = None) -> DataFrame:
+                 previous: Mapping[str, str] | None = None,
+                 buckets: str = "range", num_buckets: int | None = None) -> DataFrame:
     """Add ordered-scan columns to ``df``.
 
     ``order_cols`` are sorted ascending and must start with ``lead``, a
-    numeric column cut into buckets of ``width``.  Ties in the order are
+    numeric column (cut into buckets of ``width`` when ``buckets="time"``).
+    With ``buckets="range"`` there are ``num_buckets`` range partitions
+    (default: the session's shuffle partitions).  Ties in the order are
     broken arbitrarily but consistently within one scan.
 
     * ``row_number``: name of a 1-based row number per group.
@@ -48,7 +60,18 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     previous = dict(previous or {})
     order = [F.col(c).asc() for c in order_cols]
 
-    data = df.withColumn(_B, floor_to(F.col(lead), width))
+    if buckets == "range":
+        n = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Range boundaries come from a sample whose rows depend on arrival
+        # order after a shuffle, so the assignment is stored once: the
+        # windows, the bucket table and any task retried later all see the
+        # same buckets.
+        data = cut_lineage(df.repartitionByRange(n, *[F.col(c).asc() for c in [*group_cols, *order_cols]])
+                           .withColumn(_B, F.spark_partition_id().cast("long")))
+    elif buckets == "time":
+        data = df.withColumn(_B, floor_to(F.col(lead), width))
+    else:
+        raise ValueError(f"buckets must be 'range' or 'time', not {buckets!r}")
     part = [*group_cols, _B]
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                    Window.currentRow)
@@ -70,7 +93,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     aggs += [F.sum(F.col(c)).alias(f"__bsum_{n}") for n, c in running_sums.items()]
     aggs += [F.max(F.col(c)).alias(f"__bmax_{n}") for n, c in prior_maxes.items()]
     aggs += [F.max_by(F.col(c), last_key).alias(f"__blast_{n}") for n, c in previous.items()]
-    buckets = data.groupBy(*part).agg(*aggs)
+    bucket_table = data.groupBy(*part).agg(*aggs)
 
     w_before = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     w_b = Window.partitionBy(*group_cols).orderBy(_B)
@@ -81,7 +104,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
         before[f"__max_before_{n}"] = F.max(f"__bmax_{n}").over(w_before)
     for n in previous:
         before[f"__last_before_{n}"] = F.lag(f"__blast_{n}").over(w_b)
-    prefixes = buckets.withColumns(before).select(*part, *before.keys())
+    prefixes = bucket_table.withColumns(before).select(*part, *before.keys())
 
     joined = scanned.join(prefixes, part, "inner")
     out: dict[str, Column] = {}

@@ -75,3 +75,25 @@ def test_nearest_rank_percentiles(spark):
         assert got[k].rows == n and got[k].mx == vals[-1]
         assert got[k].p50 == vals[math.ceil(0.5 * n) - 1]
         assert got[k].p999 == vals[math.ceil(999 * n / 1000) - 1]
+
+
+def test_ordered_scan_splits_a_hot_instant(spark):
+    """Thousands of rows of one group at one instant, with both bucket kinds."""
+    rows = [(1, 5_000, "a", i % 3, i, (i * 7) % 11) for i in range(4000)]
+    rows += [(1, t, "b", 0, 10_000 + t, 1) for t in range(0, 9_000, 900)]
+    rows += [(2, 5_000, "a", 0, i, 2) for i in range(30)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    by_group = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3], r[4])):
+        by_group.setdefault(r[0], []).append(r)
+    for kind in ("range", "time"):
+        out = ordered_scan(df, ["g"], ORDER, "t", 1000, row_number="rn", running_sums={"cum": "v"},
+                           previous={"prev": "offset"}, buckets=kind, num_buckets=6).collect()
+        got = {(r.g, r.t, r.topic, r.partition, r.offset): (r.rn, r.cum, r.prev) for r in out}
+        assert len(got) == len(rows)
+        for g, lst in by_group.items():
+            cum, prev = 0, None
+            for i, r in enumerate(lst, 1):
+                cum += r[5]
+                assert got[r[:5]] == (i, cum, prev), (kind, r)
+                prev = r[4]
