@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MS_PER_DAY = 86_400_000
 
@@ -30,6 +31,18 @@ def floor_div(ms: Column | str, width: Column | int) -> Column:
     return ((ms - F.pmod(ms, w)) / w).cast("long")
 
 
+def epoch_micros(df: DataFrame, ts: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 UTC of a timestamp column.
+
+    A TIMESTAMP_NTZ (wall-clock time without zone) is read as UTC; a
+    TIMESTAMP is already an instant.  Either way the result does not depend
+    on the session time zone.
+    """
+    if isinstance(df.schema[ts].dataType, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+    return F.unix_micros(F.col(ts))
+
+
 def epoch_ms(ts: Column | str) -> Column:
     """A TIMESTAMP as whole epoch milliseconds, truncated (``unix_millis``)."""
     return F.unix_millis(_col(ts))

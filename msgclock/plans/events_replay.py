@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgclock.functions.payload import encode_key, encode_payload
+from msgclock.functions.timeutil import epoch_micros
 from msgclock.operators.samples import (DEFAULT_SAMPLE_SLOTS, arrival_histogram, integer_throughput,
                                         latency_sample, truncating_div)
 from msgclock.operators.scan import ordered_scan
@@ -40,7 +41,7 @@ def events_message_log(events: DataFrame, with_offsets: bool = False) -> DataFra
     need them: within equal (received_ms, topic, partition) the offset
     order equals message_no order, so it orders by message_no instead.
     """
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2024-01-01 00:00:00', ts)")
+    micros = epoch_micros(events, "ts") - F.lit(STANDIN_EPOCH_MS * 1000)
     sent = (events
             .where(F.col("ts").isNotNull() & F.col("value").isNotNull()
                    & F.col("user_id").isNotNull() & F.col("event_type").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgclock.functions.payload import encode_key, encode_payload
-from msgclock.functions.timeutil import utc_date
+from msgclock.functions.timeutil import epoch_micros, utc_date
 from msgclock.sources.tables import DELIVERIES_SCHEMA
 
 PUBLISHED_LOG_SCHEMA = T.StructType([
@@ -47,7 +47,7 @@ def encode(stamped: DataFrame) -> DataFrame:
 def events_as_messages(events: DataFrame) -> DataFrame:
     """Each event with a time as a message: topic = event_type, message_no =
     event_id, sent_ms = whole epoch milliseconds of ``ts`` read as UTC."""
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
+    micros = epoch_micros(events, "ts")
     ms = ((micros - micros % 1000) / 1000).cast("long")
     rows = events.where(F.col("ts").isNotNull()).select(
         F.col("event_type").alias("topic"), F.col("event_id").alias("seq"), ms.alias("__sent"))
