@@ -124,3 +124,18 @@ def test_read_topics_prunes_to_subscribed_topics(spark):
     assert sorted(r.topic for r in got.collect()) == ["a", "a", "b", "b"]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "IN (a,b)" in plan
+
+
+def test_kafka_records_become_messages(spark):
+    from msgclock.sources.kafka import kafka_records_as_messages
+    # Made-up rows in the shape of Spark's Kafka source: binary key and value.
+    rows = [(b"7", b'{"message_no":7,"Time":1000}', "t", 0, 5, dt.datetime(2026, 3, 2), 0),
+            (None, None, "t", 1, 6, dt.datetime(2026, 3, 2), 0)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                          "offset long, timestamp timestamp, timestampType int")
+    before = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    out = kafka_records_as_messages(records).collect()
+    assert [r.key for r in out] == ["7", None] and out[0].value == '{"message_no":7,"Time":1000}'
+    assert all(r.received_ms >= before for r in out)
+    assert list(out[0].asDict()) == [
+        "topic", "partition", "offset", "key", "value", "log_time", "received_ms"]
