@@ -24,8 +24,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near-equal lines, and bring n_chars up to date."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """Keep the first of each group of near-equal lines, and bring n_chars up to date.
+
+    A document all of whose lines stand elsewhere has nothing left and goes."""
+    kept = line_dedup.drop_repeated_lines(docs, drop_emptied=True)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept
