@@ -38,6 +38,11 @@ def with_known_id(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
 
 
+def signed(place: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places as 32-bit numbers, those already known to count as -1 and below."""
+    return np.where(known, ~place, place).astype(np.int32)
+
+
 def _anchors(window: int):
     width = window - COVER_PERIOD + 1
     cover = np.isin(np.arange(COVER_PERIOD), COVER)
@@ -54,15 +59,12 @@ def _anchors(window: int):
                               & (found.counts()[row[start]] >= window)]
                 code = ta.window_hash(found.code, start, width)
                 doc, place = ids[texts.first_row + row[start]], start - found.first[row[start]]
-                alone, shared, _ = ta.first_of_slice([code], doc)
-                pick = np.concatenate([alone, shared])
-                known = np.arange(len(pick)) >= len(alone)
-                # rows that need no partner from elsewhere go anywhere
-                key = np.where(known, ta.mix(code[pick] + place[pick].astype(np.uint64)
-                                             + ta.mix(doc[pick].astype(np.uint64))), code[pick])
+                first, shared, _ = ta.first_of_slice([code], doc)
+                # only the first row of an anchor has to meet those from elsewhere
+                spread = ta.mix(code + place.astype(np.uint64) + ta.mix(doc.astype(np.uint64)))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": key.view(np.int64), "id": doc[pick],
-                    "place": place[pick].astype(np.int32), "known": known})
+                    "anchor": np.where(first, code, spread).view(np.int64), "id": doc,
+                    "place": signed(place, shared)})
     return run
 
 
@@ -87,15 +89,12 @@ def _windows(window: int):
                 check = (check >> np.uint64(33)).astype(np.int32)
                 row = found.row()[start]
                 doc, place = ids[texts.first_row + row], start - found.first[row]
-                alone, _, later = ta.first_of_slice([code, check], doc)
-                pick = np.concatenate([alone, later])
-                known = np.arange(len(pick)) >= len(alone)
+                first, _, later = ta.first_of_slice([code, check], doc)
+                # rows already known to go meet no others, however many share their window
+                spread = (ta.mix(doc.astype(np.uint64)) >> np.uint64(33)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
-                    "code": code[pick].view(np.int64), "check": check[pick], "id": doc[pick],
-                    "place": place[pick].astype(np.int32), "known": known,
-                    # rows already known to go need no group, however many share their window
-                    "spread": np.where(known, ta.mix(doc[pick].astype(np.uint64)) >> np.uint64(33),
-                                       0).astype(np.int32)})
+                    "code": code.view(np.int64), "check": np.where(first, check, spread), "id": doc,
+                    "place": signed(place, later)})
     return run
 
 
@@ -131,18 +130,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window <= COVER_PERIOD:
         raise ValueError(f"a window needs more than {COVER_PERIOD} words")
     docs = with_known_id(docs)
-    anchors = docs.mapInArrow(_anchors(window), "anchor long, id long, place int, known boolean")
+    place = F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place"))
+    anchors = docs.mapInArrow(_anchors(window), "anchor long, id long, place int")
     group = Window.partitionBy("anchor")
     shared = (anchors.withColumns({"low": F.min("id").over(group), "high": F.max("id").over(group)})
-              .where("known or low < high")
-              .groupBy("id").agg(F.collect_list("place").alias("places")))
+              .where("place < 0 or low < high")
+              .groupBy("id").agg(F.collect_list(place).alias("places")))
     windows = (docs.join(shared, "id").select("id", "text", "places")
-               .mapInArrow(_windows(window),
-                           "code long, check int, id long, place int, known boolean, spread int"))
-    group = Window.partitionBy("code", "check", "spread")
-    spans = (windows.withColumn("low", F.min("id").over(group))
-             .where("known or low < id")
-             .groupBy("id").agg(F.collect_list(F.struct("place", "code")).alias("spans")))
+               .mapInArrow(_windows(window), "code long, check int, id long, place int"))
+    spans = (windows.withColumn("low", F.min("id").over(Window.partitionBy("code", "check")))
+             .where("place < 0 or low < id")
+             .groupBy("id").agg(F.collect_list(F.struct(place.alias("place"), "code")).alias("spans")))
     return (docs.join(spans, "id", "left").select("id", "text", "spans")
             .mapInArrow(_removed(window), "id long, n_words long, n_removed long, kept_text string")
             .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text"))

@@ -24,11 +24,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgclock.llm import textarrays as ta
-from msgclock.llm.substring_dedup import NO_ID, with_known_id
+from msgclock.llm.substring_dedup import NO_ID, signed, with_known_id
 from msgclock.sources.tables import read_table
 
 WINDOW_BYTES = 200
@@ -86,15 +87,12 @@ def _anchors(window: int):
             ids, keys = (batch.column(c).to_numpy() for c in ("id", "text_key"))
             for texts in ta.slices(batch.column("text")):
                 _, _, place, code, row = anchored_windows(texts, window)
-                alone, shared, _ = ta.first_of_slice([code], np.arange(len(code)))
-                pick = np.concatenate([alone, shared])
-                known = np.arange(len(pick)) >= len(alone)
+                first, shared, _ = ta.first_of_slice([code], np.arange(len(code)))
                 yield pa.RecordBatch.from_pydict({
-                    "id": ids[texts.first_row + row[pick]], "text_key": keys[texts.first_row + row[pick]],
-                    "place": (place - texts.offsets[row])[pick].astype(np.int32),
-                    # an anchor that is known to be shared goes anywhere
-                    "anchor": np.where(known, ta.mix(code[pick] + pick.astype(np.uint64)), code[pick]).view(np.int64),
-                    "known": known})
+                    "id": ids[texts.first_row + row], "text_key": keys[texts.first_row + row],
+                    # only the first row of an anchor has to meet those from elsewhere
+                    "anchor": np.where(first, code, ta.mix(code + np.arange(len(code), dtype=np.uint64))).view(np.int64),
+                    "place": signed(place - texts.offsets[row], shared)})
     return run
 
 
@@ -115,20 +113,18 @@ def _fragments(window: int, keep_first: bool):
                 whole = ta.mix(ta.span_hash(ta.running_sum(ta._BYTE_CODES[texts.data], 1), first, end, 1)
                                + (end - first).astype(np.uint64))
                 doc = texts.first_row + row
-                alone, every, later = ta.first_of_slice([code, whole], _rank(ids[doc], first))
-                copies = later if keep_first else every
-                pick = np.concatenate([alone, copies])
-                with_text = np.arange(len(pick)) < len(alone)
-                size = np.where(with_text, (end - first)[pick], 0)
+                with_text, every, later = ta.first_of_slice([code, whole], _rank(ids[doc], first))
+                size = np.where(with_text, end - first, 0)
                 ends = np.append(0, np.cumsum(size)).astype(np.int32)
-                at = np.arange(ends[-1]) + np.repeat(first[pick] - ends[:-1], size)
+                at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
+                spread = ta.mix(code + np.arange(len(code), dtype=np.uint64))
                 yield pa.RecordBatch.from_pydict({
-                    "id": ids[doc[pick]], "text_key": keys[doc[pick]],
-                    "first": (first - texts.offsets[row])[pick].astype(np.int32),
-                    "last": (last - texts.offsets[row])[pick].astype(np.int32),
-                    "anchor": np.where(with_text, code[pick], ta.mix(code[pick] + pick.astype(np.uint64))).view(np.int64),
-                    "known": ~with_text,
-                    "piece": pa.Array.from_buffers(pa.binary(), len(pick), [
+                    "id": ids[doc], "text_key": keys[doc],
+                    "first": (first - texts.offsets[row]).astype(np.int32),
+                    "last": (last - texts.offsets[row]).astype(np.int32),
+                    "anchor": np.where(with_text, code, spread).view(np.int64),
+                    "known": later if keep_first else every,
+                    "piece": pa.Array.from_buffers(pa.binary(), len(code), [
                         None, pa.py_buffer(ends), pa.py_buffer(texts.data[at])])})
     return run
 
@@ -162,7 +158,7 @@ def _copies(window: int, keep_first: bool):
         for batch in batches:
             known = batch.filter(batch.column("known"))
             yield known.select(columns)
-            batch = batch.filter(pa.array(~batch.column("known").to_numpy(zero_copy_only=False)))
+            batch = batch.filter(pc.greater(pc.binary_length(batch.column("piece")), 0))
             for part in list(ta.slices(batch.column("piece"), SORTED_BYTES)):
                 rows = batch.slice(part.first_row, len(part.offsets) - 1)
                 if carried is not None:
@@ -221,9 +217,10 @@ def remove_copied_passages(docs: DataFrame, window: int = WINDOW_BYTES, keep_fir
         raise ValueError(f"a window needs at least {GRAM_BYTES} bytes")
     docs = with_known_id(docs).withColumn("text_key", F.xxhash64("text"))
     key = ["id", "text_key"]
-    anchors = docs.mapInArrow(_anchors(window), "id long, text_key long, place int, anchor long, known boolean")
-    shared = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("known or n > 1")
-              .groupBy(*key).agg(F.collect_set("place").alias("places")))
+    anchors = docs.mapInArrow(_anchors(window), "id long, text_key long, anchor long, place int")
+    place = F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place"))
+    shared = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("place < 0 or n > 1")
+              .groupBy(*key).agg(F.collect_set(place).alias("places")))
     copies = (docs.join(shared, key).select("id", "text", "text_key", "places")
               .mapInArrow(_fragments(window, keep_first), "id long, text_key long, first int, last int, "
                                                           "anchor long, known boolean, piece binary")

@@ -160,21 +160,18 @@ def kept_words(texts: Texts, found: Words, keep: np.ndarray) -> list[bytes]:
 
 
 def first_of_slice(keys: list[np.ndarray], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Combine equal keys before a shuffle.
-
-    Returns, for places given by their keys and document: the indices that
-    stand for each key elsewhere (one in the smallest document), the indices
-    whose key another document of this slice has too, and the indices whose
-    key a smaller document of this slice has.
-    """
-    if not len(doc):
-        none = np.zeros(0, np.int64)
-        return none, none, none
+    """Find equal keys before a shuffle, so that only one place of each needs to meet others.
+
+    For places given by their keys and document, says which stands for its key (one in
+    the smallest document), which have a key that several documents of this slice
+    share, and which have a key that a smaller document has."""
     order = np.lexsort([doc, *keys[::-1]])
     new = np.ones(len(order), bool)
     new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
     begin = np.flatnonzero(new)
     group = np.cumsum(new) - 1
     smallest = doc[order[begin]]
-    largest = doc[order[np.append(begin[1:], len(order)) - 1]]
-    return order[begin], order[(smallest < largest)[group]], order[doc[order] > smallest[group]]
+    largest = doc[order[np.append(begin[1:], len(order))[:len(begin)] - 1]]
+    out = np.zeros((3, len(order)), bool)
+    out[:, order] = new, (smallest < largest)[group], doc[order] > smallest[group]
+    return out[0], out[1], out[2]
