@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node with many links is aggregated before the shuffle and its join can be
     split.  Every step is stored in the checkpoint folder.
     """
-    links = links.toDF("node", "other").where("node <> other").distinct()
+    links = cut_lineage(links.toDF("node", "other").where("node <> other").distinct())
     before = None
     while True:
         both = links.union(links.select("other", "node"))
