@@ -24,19 +24,19 @@ BAD_MESSAGE_NO = "bad_message_no"
 OK = "ok"
 
 _CORRUPT = "_corrupt_record"
+_END = "__end"
 
 # Both fields are read as text so that quoted numbers and fractions survive
 # parsing; the numeric conversion happens afterwards with try_cast.
 _PAYLOAD_TEXT_SCHEMA = T.StructType([
     T.StructField("message_no", T.StringType()),
     T.StructField("Time", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
+    T.StructField(_END, T.StringType()),
 ])
 
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
@@ -52,9 +52,27 @@ _TIME_KEY = ',"Time":'
 
 
 def parse_payload(value: Column | str = "value") -> Column:
-    """Parse the payload text into ``struct<message_no, Time, _corrupt_record>`` of strings."""
+    """Parse the payload text into ``struct<message_no, Time, _corrupt_record>`` of strings.
+
+    The parser ignores what follows an object.  So the payload is parsed as the
+    first element of an array with an end mark behind it: anything but one
+    whole object leaves no such pair, and is kept in ``_corrupt_record``.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, _PAYLOAD_TEXT_SCHEMA, _PARSE_OPTIONS)
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":1}}]')),
+                       T.ArrayType(_PAYLOAD_TEXT_SCHEMA), _PARSE_OPTIONS)
+
+    def fields(parsed: Column) -> Column:
+        first, end = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+        whole = (F.size(parsed) == 2) & first.isNotNull() & end.getField(_END).eqNullSafe("1")
+        return F.when(whole, F.struct(
+            first.getField("message_no").alias("message_no"), first.getField("Time").alias("Time"),
+            F.lit(None).cast("string").alias(_CORRUPT))).otherwise(F.struct(
+                F.lit(None).cast("string").alias("message_no"), F.lit(None).cast("string").alias("Time"),
+                F.coalesce(value, F.lit("")).alias(_CORRUPT)))
+
+    # the outer call only names the parsed pair, which would else be parsed for each use
+    return F.get(F.transform(F.array(pair), fields), F.lit(0))
 
 
 def _canonical_fields(value: Column) -> tuple[Column, Column]:

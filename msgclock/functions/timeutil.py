@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 MS_PER_DAY = 86_400_000
 
 
+# The first and last millisecond of the years 1 to 9999, UTC.
+TIMESTAMP_RANGE_MS = (-62135596800000, 253402300799999)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,15 +24,10 @@ def floor_to(ms: Column | str, width: int) -> Column:
 
 
 def floor_div(ms: Column | str, width: Column | int) -> Column:
-    """Integer division rounding toward minus infinity (``-1 // 10 == -1``).
-
-    The dividend is first made an exact multiple of the divisor, so the
-    floating-point quotient is exact for any epoch-millisecond value
-    (below 2**53 in magnitude).
-    """
+    """Exact integer division rounding toward minus infinity (``-1 // 10 == -1``)."""
     ms = _col(ms)
     w = width if isinstance(width, Column) else F.lit(width).cast("long")
-    return ((ms - F.pmod(ms, w)) / w).cast("long")
+    return F.call_function("div", ms - F.pmod(ms, w), w).cast("long")
 
 
 def epoch_micros(df: DataFrame, ts: str) -> Column:
@@ -54,8 +53,10 @@ def utc_date(ms: Column | str) -> Column:
 
 
 def utc_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant (millisecond precision)."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a TIMESTAMP instant (millisecond precision); NULL outside
+    the years 1 to 9999, such as for a clock in nanoseconds."""
+    ms = _col(ms)
+    return F.timestamp_millis(F.when(ms.between(*TIMESTAMP_RANGE_MS), ms))
 
 
 def received_clock(mode: str = "row") -> Column:

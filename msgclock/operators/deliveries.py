@@ -30,8 +30,9 @@ def with_received(df: DataFrame, clock: str = "row") -> DataFrame:
 
 
 def with_latency(decoded: DataFrame) -> DataFrame:
-    """``latency_ms = received_ms - sent_ms``: signed, never clamped; NULL without ``sent_ms``."""
-    return decoded.withColumn("latency_ms", F.col("received_ms") - F.col("sent_ms"))
+    """``latency_ms = received_ms - sent_ms``: signed, never clamped; NULL without ``sent_ms``
+    and where the difference exceeds a bigint."""
+    return decoded.withColumn("latency_ms", F.try_subtract("received_ms", "sent_ms"))
 
 
 def drop_copies(df: DataFrame) -> DataFrame:

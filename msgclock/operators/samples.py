@@ -26,14 +26,8 @@ def message_count(messages: DataFrame, by: Sequence[str] = ("run_id",)) -> DataF
 
 
 def truncating_div(a: Column, b: Column) -> Column:
-    """Integer division truncating toward zero (-7 div 2 = -3); NULL when b is 0 or NULL.
-
-    ``a - a % b`` is an exact multiple of ``b`` (``%`` keeps the dividend's
-    sign), so the quotient is exact for any value below 2**53.
-    """
-    a = a.cast("long")
-    b = F.when(b != 0, b.cast("long"))
-    return ((a - a % b) / b).cast("long")
+    """Exact integer division truncating toward zero (-7 div 2 = -3); NULL when b is 0 or NULL."""
+    return F.call_function("div", a.cast("long"), F.when(b != 0, b.cast("long")))
 
 
 def integer_throughput(count: Column, duration_s: Column) -> Column:

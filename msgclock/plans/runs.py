@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgclock.functions.text import trimmed
 from msgclock.operators.deliveries import ok_latencies
 from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.plans.latency import OK_LATENCIES_SQL
@@ -59,7 +60,7 @@ def restart_chains(bench_runs: DataFrame, checkpoint_every: int = 4) -> DataFram
 
 
 def _engine(col: str = "engine"):
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(trimmed(col))
 
 
 def engine_comparison(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgclock.functions.timeutil import received_clock
 from msgclock.functions.payload import encode_key, encode_payload
 from msgclock.functions.timeutil import epoch_micros, utc_date
 from msgclock.sources.tables import DELIVERIES_SCHEMA
@@ -32,9 +33,9 @@ def stamp(df: DataFrame, seq: str, sent_ms: str | None = None) -> DataFrame:
 
     ``seq`` is a column the caller supplies (a global row number would move
     every row into one partition); ``sent_ms`` defaults to the clock when
-    the row is processed.
+    each row is processed.
     """
-    sent = F.col(sent_ms) if sent_ms else F.unix_millis(F.current_timestamp())
+    sent = F.col(sent_ms) if sent_ms else received_clock("row")
     return df.withColumns({"message_no": F.col(seq).cast("long"), "sent_ms": sent.cast("long")})
 
 

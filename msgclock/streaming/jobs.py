@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgclock.functions.timeutil import floor_div
 from msgclock.operators.broadcast import checked_broadcast
 from msgclock.plans.benchmark import (SPARK_LATENCY_BENCHMARK_SQL, assemble_summaries, flink_runs,
                                       spark_latency_benchmark)
@@ -29,7 +30,7 @@ from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WIND
                                         running_count_writer, store_batch_counts, store_batch_slots,
                                         tap_batch, watermarked_window_counts,
                                         windowed_positions_writer, with_restarts)
-from msgclock.streaming.replay import (read_sliced_stream, replay_in_phases, run_until_caught_up,
+from msgclock.streaming.replay import (WEEK_MS, read_sliced_stream, replay_in_phases, run_until_caught_up,
                                        write_time_slices)
 from msgclock.streaming.sinks import KeyedUpsertLog, read_batches
 
@@ -160,16 +161,18 @@ def stream_publish_delivery_join_job(spark: SparkSession, source_dir: str) -> Da
     within one hour of sending."""
     ws = _Workspace(spark, "publish-join")
     pub_src, del_src = ws.path("published"), ws.path("deliveries")
-    # Each log is replayed as one slice (one micro-batch per side), so no
-    # delivery can fall behind the watermarks that bound the join state; a
-    # live stream keeps pairs whose rows arrive within the 2-hour delay.
-    one_slice = 10 ** 13
-    write_time_slices(read_table(spark, source_dir, "published"), pub_src, "send_ms", slice_ms=one_slice)
-    write_time_slices(read_table(spark, source_dir, "deliveries"), del_src, "received_ms", slice_ms=one_slice)
-    joined = publish_delivery_join(read_sliced_stream(spark, pub_src, "published", None),
-                                   read_sliced_stream(spark, del_src, "deliveries", None))
-    run_until_caught_up(joined.writeStream.format("parquet").outputMode("append")
-                        .option("path", ws.sink).option("checkpointLocation", ws.checkpoint))
+    published, deliveries = (read_table(spark, source_dir, t) for t in ("published", "deliveries"))
+    weeks = (published.select(floor_div("send_ms", WEEK_MS).alias("week"))
+             .union(deliveries.select(floor_div("received_ms", WEEK_MS))).agg(F.min("week"), F.max("week")).first())
+    # Both logs arrive week by week; the query stops after each and resumes
+    # from its checkpoint, with the rows that still wait for a partner.
+    for week in range(weeks[0], weeks[1] + 1) if weeks[0] is not None else [0]:
+        for log, path, clock in ((published, pub_src, "send_ms"), (deliveries, del_src, "received_ms")):
+            write_time_slices(log.where(floor_div(clock, WEEK_MS) == week), path, clock)
+        joined = publish_delivery_join(read_sliced_stream(spark, pub_src, "published", None),
+                                       read_sliced_stream(spark, del_src, "deliveries", None))
+        run_until_caught_up(joined.writeStream.format("parquet").outputMode("append")
+                            .option("path", ws.sink).option("checkpointLocation", ws.checkpoint))
     return spark.read.parquet(ws.sink)
 
 
