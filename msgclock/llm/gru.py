@@ -7,19 +7,26 @@ class stands for all words outside the vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 HIDDEN = 32
 CLASSES = 64
 TRAIN_WINDOW = 32
-TRAIN_TEXTS = 256
-SCORE_WINDOW = 64
+TRAIN_TEXTS = 128
+# Longer texts are cut for training, so that their parts are learnt side by side.
+TRAIN_STRETCH = 1024
 SCORE_TEXTS = 1024
+# Words scored at once; the fewer texts are left, the longer their windows.
+SCORE_WORDS = 1 << 14
 RATE = 5e-3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class Network:
@@ -57,11 +64,15 @@ class Network:
             turn = state @ w["again"]
             gates = _sigmoid(x[:, :2 * h] + turn[:, :2 * h])
             stay, use = gates[:, :h], gates[:, h:]
-            new = np.tanh(x[:, 2 * h:] + use * turn[:, 2 * h:])
+            new = use * turn[:, 2 * h:]
+            new += x[:, 2 * h:]
+            np.tanh(new, out=new)
             if keep:
                 kept.append((state, stay, use, new, turn[:, 2 * h:]))
-            state = new + stay * (state - new)
-            out[t] = state
+            after = np.subtract(state, new, out=out[t])
+            after *= stay
+            after += new
+            state = after
         return out, state, kept
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None):
@@ -124,33 +135,48 @@ class Network:
             gates = np.concatenate([d_stay, d_use, d_new * use], axis=1)
             slopes["again"] += state.T @ gates
             carried = d * stay + gates @ w["again"].T
-        np.add.at(slopes["enter"], before.T, entered)
+        flat = before.T.ravel()
+        order = np.argsort(flat, kind="stable")
+        begin = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        slopes["enter"][flat[order[begin]]] = np.add.reduceat(entered.reshape(len(flat), -1)[order], begin)
         return {k: v / max(real.sum(), 1) for k, v in slopes.items()}, last
 
-    def windows(self, texts: list[np.ndarray], together: int, length: int):
-        """Texts of like length side by side, window after window: the texts' numbers, whether
-        they begin, the words before each place, the words, and which of them are real."""
+    @staticmethod
+    def windows(texts: list[np.ndarray], together: int, length: Callable[[int], int]):
+        """Texts of like length side by side, window after window: the texts' numbers, whether they
+        begin, the words before each place, the words, and which of them are real.
+
+        The first word of each text only stands before the others; ``length`` tells
+        how long the windows of so many texts are."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
         for first in range(0, len(order), together):
             group = order[first:first + together]
-            sizes = np.array([len(texts[i]) for i in group])
-            for begin in range(0, sizes[0], length):
+            sizes = np.array([len(texts[i]) - 1 for i in group])
+            begin = 0
+            while begin < sizes[0]:
                 group = group[:np.searchsorted(-sizes, -begin, "left")]
-                steps = min(length, sizes[0] - begin)
-                words = np.full((len(group), steps + 1), self.start, np.int32)
+                steps = min(length(len(group)), sizes[0] - begin)
+                words = np.zeros((len(group), steps + 1), np.int32)
                 for row, i in enumerate(group):
-                    part = texts[i][max(begin - 1, 0):begin + steps]
-                    words[row, int(begin == 0):int(begin == 0) + len(part)] = part
+                    part = texts[i][begin:begin + steps + 1]
+                    words[row, :len(part)] = part
                 real = begin + np.arange(steps) < sizes[:len(group), None]
                 yield group, begin == 0, words[:, :-1], words[:, 1:], real
+                begin += steps
+
+    def _begun(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.append(np.int32(self.start), text) for text in texts]
 
     def train(self, texts: list[np.ndarray], rounds: int) -> None:
         """Truncated backpropagation: states are carried from window to window, slopes aren't."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step, steps = 0, rounds * sum(1 for _ in self.windows(texts, TRAIN_TEXTS, TRAIN_WINDOW))
+        # each part begins with the last word of the one before
+        parts = [text[at:at + TRAIN_STRETCH + 1] for text in self._begun(texts)
+                 for at in range(0, len(text) - 1, TRAIN_STRETCH)]
+        step, steps = 0, rounds * sum(1 for _ in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW))
         for _ in range(rounds):
-            for group, begins, before, words, real in self.windows(texts, TRAIN_TEXTS, TRAIN_WINDOW):
+            for group, begins, before, words, real in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW):
                 state = np.zeros((len(group), HIDDEN), np.float32) if begins else state[:len(group)]
                 slopes, state = self._slopes(before, words, real, state)
                 step += 1
@@ -164,7 +190,7 @@ class Network:
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Logarithm (base 10) of each whole text's probability."""
         out = np.zeros(len(texts))
-        for group, begins, before, words, real in self.windows(texts, SCORE_TEXTS, SCORE_WINDOW):
+        for group, begins, before, words, real in self.windows(self._begun(texts), SCORE_TEXTS, lambda n: SCORE_WORDS // n):
             state = np.zeros((len(group), HIDDEN), np.float32) if begins else state[:len(group)]
             states, state, _ = self.states(before, state)
             found = np.zeros(real.T.shape)
