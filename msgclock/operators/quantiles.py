@@ -23,16 +23,17 @@ def _as_fraction(p: float | str | Fraction) -> Fraction:
 def nearest_rank_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                              percents: Mapping[str, float | str],
                              rows_col: str | None = "rows",
-                             max_col: str | None = None) -> DataFrame:
+                             max_col: str | None = None,
+                             times_col: str | None = None) -> DataFrame:
     """One row per group with a column per entry of ``percents`` (name -> percent).
 
     The rank test is done in exact integer arithmetic: ``cum * d >= p * d * n``
     with ``p * d`` an integer, so 99.9 compares exactly.  NULL values are
-    ignored.
+    ignored.  With ``times_col``, each row stands for that many equal ones.
     """
     group_cols = list(group_cols)
     counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__n")))
+              .groupBy(*group_cols, value_col).agg((F.sum(times_col) if times_col else F.count(F.lit(1))).alias("__n")))
     running = (Window.partitionBy(*group_cols).orderBy(value_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = Window.partitionBy(*group_cols)

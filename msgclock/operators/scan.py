@@ -46,6 +46,8 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     (default: the session's shuffle partitions).  Ties in the order are
     broken arbitrarily but consistently within one scan.
 
+    Rows with a NULL in ``group_cols`` form groups like any other value.
+
     * ``row_number``: name of a 1-based row number per group.
     * ``running_sums``: output name -> column; sum over the rows up to and
       including the current one.
@@ -104,9 +106,11 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
         before[f"__max_before_{n}"] = F.max(f"__bmax_{n}").over(w_before)
     for n in previous:
         before[f"__last_before_{n}"] = F.lag(f"__blast_{n}").over(w_b)
-    prefixes = bucket_table.withColumns(before).select(*part, *before.keys())
+    prefixes = bucket_table.withColumns(before).select(
+        *[F.col(c).alias(f"__of_{c}") for c in part], *before.keys())
 
-    joined = scanned.join(prefixes, part, "inner")
+    # Rows without a group key are a group of their own.
+    joined = scanned.join(prefixes, [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in part], "inner")
     out: dict[str, Column] = {}
     if row_number:
         out[row_number] = (F.col("__cnt_before") + F.col("__rn_in")).cast("long")

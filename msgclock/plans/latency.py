@@ -135,9 +135,9 @@ def sampled_latency_mean(deliveries: DataFrame, fraction: float = 0.01, seed: in
     Returns the sample size, the estimated mean and its standard error
     (sample standard deviation / sqrt(size)); NULL error below two rows.
     """
-    lat = ok_latencies(deliveries, copies_once=False)
-    sample = lat.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.groupBy("run_id").agg(
+    # Sampled before decoding, so only the sample's payloads are parsed.
+    sample = deliveries.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return ok_latencies(sample, copies_once=False).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         F.avg("latency_ms").alias("estimated_mean_ms"),
         (F.stddev_samp("latency_ms") / F.sqrt(F.count(F.lit(1)))).alias("standard_error_ms"))

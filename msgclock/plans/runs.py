@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,39 +17,35 @@ from msgclock.session import cut_lineage
 from msgclock.sources.tables import read_table
 
 
-def restart_chains(bench_runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def restart_chains(bench_runs: DataFrame) -> DataFrame:
     """Follow each run's chain of restarts back to the original run.
 
     Pointer jumping: every round replaces a run's pointer by its pointer's
     pointer and adds up the steps, so a chain of length d is resolved in
     about log2(d) rounds of one join each.  A run whose chain never reaches
     a root (restart_of NULL or naming no run) lies on or leads into a cycle;
-    its root and depth are NULL.  Lineage is cut with a checkpoint every few
-    rounds so long chains do not grow the plan.
+    its root and depth are NULL.  Every round is stored in the checkpoint
+    folder, and they end as soon as all runs have reached their root.
     """
     runs = bench_runs.select("run_id", "restart_of").dropDuplicates(["run_id"])
     ids = runs.select(F.col("run_id").alias("restart_of"), F.lit(True).alias("__known"))
-    # ptr: the run reached so far; NULL once the root has been reached.
-    state = (runs.join(ids, "restart_of", "left")
-             .select("run_id",
-                     F.col("run_id").alias("anc"),
-                     F.when(F.col("__known"), F.col("restart_of")).alias("ptr"),
-                     F.lit(0).cast("long").alias("depth")))
-    # Each row: from run_id, `depth` steps lead to anc, whose parent is ptr.
-    n = runs.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 1))) + 2)
-    for i in range(rounds):
-        hop = state.select(F.col("run_id").alias("ptr"), F.col("anc").alias("__anc2"),
-                           F.col("ptr").alias("__ptr2"), F.col("depth").alias("__d2"))
-        # Jumping from anc to its parent ptr, then along ptr's own resolved path.
-        state = (state.join(hop, "ptr", "left")
-                 .select("run_id",
-                         F.when(F.col("ptr").isNull(), F.col("anc")).otherwise(F.col("__anc2")).alias("anc"),
-                         F.when(F.col("ptr").isNull(), F.lit(None)).otherwise(F.col("__ptr2")).alias("ptr"),
-                         F.when(F.col("ptr").isNull(), F.col("depth"))
-                         .otherwise(F.col("depth") + 1 + F.col("__d2")).alias("depth")))
-        if (i + 1) % checkpoint_every == 0:
-            state = cut_lineage(state)
+    # Each row: from run_id, `depth` steps lead to anc, whose parent is ptr;
+    # ptr is NULL once anc is the root.  Only runs still on their way are joined.
+    parents = (runs.where(F.col("restart_of").isNotNull()).join(ids, "restart_of", "left")
+               .select("run_id", F.when(F.col("__known"), F.col("restart_of")).alias("ptr")))
+    originals = runs.where(F.col("restart_of").isNull()).select("run_id", F.lit(None).cast("long").alias("ptr"))
+    state = cut_lineage(parents.union(originals).select(
+        "run_id", F.col("run_id").alias("anc"), "ptr", F.lit(0).cast("long").alias("depth")))
+    for _ in range(math.ceil(math.log2(max(runs.count(), 1))) + 2):
+        under_way = state.where(F.col("ptr").isNotNull())
+        if under_way.isEmpty():
+            break
+        hop = state.select(F.col("run_id").alias("ptr"), F.col("anc").alias("__anc"),
+                           F.col("ptr").alias("__ptr"), F.col("depth").alias("__steps"))
+        jumped = under_way.join(hop, "ptr").select(
+            "run_id", F.col("__anc").alias("anc"), F.col("__ptr").alias("ptr"),
+            (F.col("depth") + 1 + F.col("__steps")).alias("depth"))
+        state = cut_lineage(state.where(F.col("ptr").isNull()).union(jumped))
     # Resolved rows have no pointer left; cycles keep one forever.
     resolved = state.select("run_id",
                             F.when(F.col("ptr").isNull(), F.col("anc")).alias("root_run_id"),
@@ -71,9 +67,13 @@ def engine_comparison(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame
     per_run_msgs = deliveries.groupBy("run_id").agg(F.count(F.lit(1)).alias("__n"))
     msgs = (per_run_msgs.join(runs, "run_id", "inner").groupBy("engine")
             .agg(F.sum("__n").alias("messages")))
-    lat = ok_latencies(deliveries).select("run_id", "latency_ms").join(runs, "run_id", "inner")
-    stats = nearest_rank_percentiles(lat, ["engine"], "latency_ms", {"p50_ms": 50}, rows_col="ok_rows")
-    means = lat.groupBy("engine").agg(F.avg("latency_ms").alias("mean_latency_ms"))
+    # One row per engine and distinct latency, stored so that payloads are decoded once.
+    lat = cut_lineage(ok_latencies(deliveries).select("run_id", "latency_ms").join(runs, "run_id", "inner")
+                      .groupBy("engine", "latency_ms").agg(F.count(F.lit(1)).alias("__times")))
+    stats = nearest_rank_percentiles(lat, ["engine"], "latency_ms", {"p50_ms": 50}, rows_col="ok_rows",
+                                     times_col="__times")
+    means = lat.groupBy("engine").agg(
+        (F.sum(F.col("latency_ms").cast("double") * F.col("__times")) / F.sum("__times")).alias("mean_latency_ms"))
     return (per_engine_runs.join(msgs, "engine", "left").join(stats, "engine", "left")
             .join(means, "engine", "left")
             .select("engine", "runs", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
@@ -96,6 +96,23 @@ def producer_config_cube(deliveries: DataFrame, bench_runs: DataFrame) -> DataFr
 
 
 REGRESSION_TERMS = ["intercept", "linger_ms", "batch_kib", "acks_all", "flink"]
+# What makes each term a whole number.
+WHOLE = {"batch_kib": 1024}
+
+
+def solve_exactly(matrix: list[list[Fraction]], right: list[Fraction]) -> list[Fraction] | None:
+    """The solution of a small square system in exact fractions; None if it isn't unique."""
+    rows = [[*row, value] for row, value in zip(matrix, right)]
+    for i in range(len(rows)):
+        pivot = next((r for r in range(i, len(rows)) if rows[r][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [x / rows[i][i] for x in rows[i]]
+        for r in range(len(rows)):
+            if r != i:
+                rows[r] = [x - rows[r][i] * y for x, y in zip(rows[r], rows[i])]
+    return [row[-1] for row in rows]
 
 
 def regression_design(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame:
@@ -116,35 +133,24 @@ def latency_regression_on_config(deliveries: DataFrame, bench_runs: DataFrame) -
 
     The normal equations X'X and X'y (5 x 5 and 5 numbers) are summed in one
     distributed aggregation; only those 30 numbers reach the driver, where
-    the system is solved.  Coefficients are NULL when X'X is singular (the
-    minimiser is not unique).
+    the system is solved.  X'X is summed in whole numbers and solved in
+    fractions, so a setting that differs in one run of many still counts.
+    Coefficients are NULL only when the minimiser is not unique.
     """
     spark = deliveries.sparkSession
     x = regression_design(deliveries, bench_runs)
-    sums = [F.count(F.lit(1)).alias("n")]
-    for i, a in enumerate(REGRESSION_TERMS):
-        sums.append(F.sum(F.col(a) * F.col("y")).alias(f"xy_{i}"))
-        for j, b in enumerate(REGRESSION_TERMS):
-            if j >= i:
-                sums.append(F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}"))
-    row = x.agg(*sums).collect()[0]
     k = len(REGRESSION_TERMS)
+    scale = [WHOLE.get(term, 1) for term in REGRESSION_TERMS]
+    whole = [(F.col(t) * s).cast("decimal(12,0)") for t, s in zip(REGRESSION_TERMS, scale)]
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        sums.append(F.sum(whole[i].cast("double") * F.col("y")).alias(f"xy_{i}"))
+        sums += [F.sum(whole[i] * whole[j]).alias(f"xx_{i}_{j}") for j in range(i, k)]
+    row = x.agg(*sums).first()
     n = int(row["n"])
-    coefs: list[float | None] = [None] * k
-    if n:
-        xtx = np.zeros((k, k))
-        xty = np.zeros(k)
-        for i in range(k):
-            xty[i] = row[f"xy_{i}"]
-            for j in range(i, k):
-                xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
-        # Scale columns so the rank test does not depend on units.
-        scale = np.sqrt(np.diag(xtx))
-        scale[scale == 0] = 1.0
-        norm = xtx / np.outer(scale, scale)
-        if np.linalg.matrix_rank(norm, tol=1e-9 * k) == k:
-            beta = np.linalg.solve(norm, xty / scale) / scale
-            coefs = [float(b) for b in beta]
+    xtx = [[Fraction(row[f"xx_{min(i, j)}_{max(i, j)}"] or 0) for j in range(k)] for i in range(k)]
+    found = solve_exactly(xtx, [Fraction(row[f"xy_{i}"] or 0) for i in range(k)])
+    coefs = [float(b * s) for b, s in zip(found, scale)] if found else [None] * k
     schema = T.StructType([T.StructField("term", T.StringType()),
                            T.StructField("coefficient", T.DoubleType()),
                            T.StructField("runs", T.LongType())])

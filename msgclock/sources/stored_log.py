@@ -1,9 +1,8 @@
 """Stored message logs: parquet folders partitioned by topic (and date).
 
 A stored log is the durable stand-in for a broker topic: it can be read as
-a table or replayed as a stream.  Partition values are read back with the
-declared schema, so topic names that look like numbers stay strings and
-names that differ only in case stay apart.
+a table or replayed as a stream.  Topics and dates are stored in the data
+as well, so every topic name reads back exactly as it was.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ PUBLISHED_LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
 ])
 
+# What the names of partition folders begin with.
+FOLDER = "by_"
+
 
 def stamp(df: DataFrame, seq: str, sent_ms: str | None = None) -> DataFrame:
     """Number and time-stamp the rows of any table or stream as messages.
@@ -58,14 +60,20 @@ def events_as_messages(events: DataFrame) -> DataFrame:
 
 def write_log_by(df: DataFrame, path: str, partition_cols: Sequence[str],
                  mode: str = "overwrite") -> None:
-    """Write a log as parquet partitioned by ``partition_cols`` (NULL values go to
-    the default partition and read back as NULL)."""
-    df.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    """Write a log as parquet in folders by ``partition_cols``.
+
+    The folders are named by copies of these columns (``by_topic=...``): a folder
+    name can't tell an empty text from NULL, so the values stay in the data.  Rows
+    are regrouped first, so that the number of files follows the size of a folder.
+    """
+    copies = {f"{FOLDER}{c}": F.col(c) for c in partition_cols}
+    (df.withColumns(copies).hint("rebalance", *copies).write.mode(mode)
+     .partitionBy(*copies).parquet(path))
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored log back with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a stored log back with its declared schema."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_topics(spark: SparkSession, path: str, topics: str | Sequence[str], schema: T.StructType,
@@ -80,14 +88,16 @@ def read_topics(spark: SparkSession, path: str, topics: str | Sequence[str], sch
     names = list(dict.fromkeys(t.strip() for t in names if t and t.strip()))
     if not names:
         raise ValueError("no topic to subscribe to")
+    folder = f"{FOLDER}topic"
+    with_folder = T.StructType([*schema.fields, T.StructField(folder, T.StringType())])
     if stream:
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(with_folder)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.parquet(path)
     else:
-        df = read_log(spark, path, schema)
-    return df.where(F.col("topic").isin(names))
+        df = read_log(spark, path, with_folder)
+    return df.where(F.col(folder).isin(names)).drop(folder)
 
 
 def publish_stored(msgs: DataFrame, path: str) -> DataFrame:
@@ -105,10 +115,6 @@ def with_log_date(deliveries: DataFrame) -> DataFrame:
 def store_deliveries_by_topic_date(deliveries: DataFrame, path: str) -> DataFrame:
     """Write the delivery log partitioned by topic and UTC date of broker time; return
     the store as read back (the delivery columns plus ``log_date``)."""
-    data_cols = [c for c in DELIVERIES_SCHEMA.fieldNames() if c != "topic"]
-    write_log_by(with_log_date(deliveries).select(*data_cols, "topic", "log_date"), path,
-                 ["topic", "log_date"])
-    schema = T.StructType([f for f in DELIVERIES_SCHEMA.fields if f.name != "topic"]
-                          + [T.StructField("topic", T.StringType()),
-                             T.StructField("log_date", T.DateType())])
+    schema = T.StructType([*DELIVERIES_SCHEMA.fields, T.StructField("log_date", T.DateType())])
+    write_log_by(with_log_date(deliveries).select(*schema.fieldNames()), path, ["topic", "log_date"])
     return read_log(deliveries.sparkSession, path, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from msgclock.functions.payload import decode_payload, with_decoded
 from msgclock.functions.timeutil import floor_div, utc_timestamp
 from msgclock.operators.deliveries import with_latency
 from msgclock.operators.samples import truncating_div
+from msgclock.operators.scan import ordered_scan
 from msgclock.plans.benchmark import flink_runs
+from msgclock.plans.runs import solve_exactly
 from msgclock.sources.stored_log import stamp
 from msgclock.sources.subscriptions import subscribed_topics, valid_runs
 
@@ -54,3 +58,16 @@ def test_clocks_out_of_range_give_null(spark):
 def test_each_message_gets_its_own_send_time(spark):
     slow = stamp(spark.range(0, 300_000, 1, 1), "id")
     assert slow.agg(F.countDistinct("sent_ms")).first()[0] > 1
+
+
+def test_rows_without_a_group_key_are_scanned_as_a_group(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 2), (7, 3)], "g int, t long")
+    got = ordered_scan(rows, ["g"], ["t"], "t", 10, row_number="n", previous={"before": "t"}).collect()
+    assert sorted(map(tuple, got), key=str) == [(7, 3, 1, None), (None, 1, 1, None), (None, 2, 2, 1)]
+
+
+def test_a_setting_of_one_run_in_a_hundred_million_has_a_coefficient():
+    # runs, runs with the setting; the second system has the same column twice
+    n = Fraction(10 ** 8)
+    assert solve_exactly([[n, Fraction(1)], [Fraction(1), Fraction(1)]], [5 * n + 2, Fraction(7)]) == [5, 2]
+    assert solve_exactly([[n, n], [n, n]], [n, n]) is None

@@ -15,7 +15,7 @@ from msgclock.plans.latency import approx_distinct_messages, approx_latency_quan
 from msgclock.plans.payloads import validate_payloads
 from msgclock.plans.runs import REGRESSION_TERMS, latency_regression_on_config, regression_design, restart_chains
 from msgclock.sources.kafka import consumer_options, producer_options
-from msgclock.sources.stored_log import events_as_messages, publish_stored
+from msgclock.sources.stored_log import events_as_messages, publish_stored, store_deliveries_by_topic_date
 from msgclock.sources.tables import BENCH_RUNS_SCHEMA, read_table
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -96,11 +96,11 @@ def test_kafka_options():
 
 
 def test_stored_log_round_trip_keeps_odd_topics(spark):
-    # Made-up events: a topic that looks like a number, case variants and a NULL topic.
+    # Made-up events: a topic that looks like a number, case variants, an empty and a NULL topic.
     rows = [(1, dt.datetime(2024, 1, 1, 0, 0, 0, 999), 1, "007", 1.0, None),
             (2, dt.datetime(2024, 1, 2), 1, "Bench.Lat-A", 1.0, None),
             (2, dt.datetime(2024, 1, 2), 1, "bench.lat-a", 1.0, None),
-            (3, dt.datetime(2024, 1, 3), 1, None, 1.0, None),
+            (3, dt.datetime(2024, 1, 3), 1, None, 1.0, None), (5, dt.datetime(2024, 1, 3), 1, "", 1.0, None),
             (4, None, 1, "x", 1.0, None)]
     events = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, "
                                          "value double, props string")
@@ -108,7 +108,14 @@ def test_stored_log_round_trip_keeps_odd_topics(spark):
     back = publish_stored(msgs, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, msgs.collect()), key=str)
     assert back.where(F.col("topic") == "007").first().sent_ms == 1704067200000
-    assert back.count() == 4
+    assert back.count() == 5
+
+
+def test_stored_deliveries_equal_their_input(spark, odd):
+    deliveries = read_table(spark, odd, "deliveries")
+    stored = store_deliveries_by_topic_date(deliveries, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log")
+    back = stored.select(*deliveries.columns)
+    assert back.exceptAll(deliveries).isEmpty() and deliveries.exceptAll(back).isEmpty()
 
 
 def test_read_topics_prunes_to_subscribed_topics(spark):
