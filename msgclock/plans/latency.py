@@ -42,11 +42,12 @@ def latency_histogram(deliveries: DataFrame, bucket_ms: int = 10) -> DataFrame:
 
 
 def slowest_messages_top_k(deliveries: DataFrame, k: int = 10) -> DataFrame:
-    """Per run, the ``k`` slowest deliveries; ties by arrival order."""
-    lat = ok_latencies(deliveries).withColumn("__neg", -F.col("latency_ms"))
+    """Per run, the ``k`` slowest deliveries; ties by arrival order.
+
+    Each task passes on at most ``k`` rows of a run and salt, so the log is read once."""
+    lat = ok_latencies(deliveries)
     order = [F.col("latency_ms").desc(), *[F.col(c).asc() for c in ARRIVAL_ORDER]]
-    top = first_n_per_group(lat, k, ["run_id"], order, lead=F.col("__neg"),
-                            bucket_width=1000, rank_col="rank")
+    top = first_n_per_group(lat, k, ["run_id"], order)
     return top.select("run_id", F.col("rank").cast("int"), "topic", "partition", "offset",
                       "message_no", "latency_ms")
 

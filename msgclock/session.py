@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.ansi.enabled": "true",
+    # Stored intermediate results go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -30,8 +30,8 @@ from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WIND
                                         running_count_writer, store_batch_counts, store_batch_slots,
                                         tap_batch, watermarked_window_counts,
                                         windowed_positions_writer, with_restarts)
-from msgclock.streaming.replay import (WEEK_MS, read_sliced_stream, replay_in_phases, run_until_caught_up,
-                                       write_time_slices)
+from msgclock.streaming.replay import (WEEK_MS, read_sliced_stream, replay_in_phases,
+                                       run_on_trigger_until_caught_up, run_until_caught_up, write_time_slices)
 from msgclock.streaming.sinks import KeyedUpsertLog, read_batches
 
 DEFAULT_TOPIC = "bench.lat-a"
@@ -63,7 +63,7 @@ def _replay_deliveries(spark: SparkSession, source_dir: str, ws: _Workspace, bui
 
 def flink_latency_echo_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Echo the raw values of Flink runs' deliveries to a text sink and record each
-    one's live latency line, checkpointed every micro-batch and restarted from the
+    one's live latency line, checkpointed every second and restarted from the
     checkpoint after a failure (up to 4 times, 10 s apart); return the echoed rows
     with the per-run failure flag."""
     ws = _Workspace(spark, "echo")
@@ -72,11 +72,10 @@ def flink_latency_echo_job(spark: SparkSession, source_dir: str) -> DataFrame:
     deliveries = read_table(spark, source_dir, "deliveries").join(runs, "run_id", "left_semi")
 
     def start():
-        return echo_writer(read_sliced_stream(spark, ws.source, "deliveries"), text, rows,
-                           ws.checkpoint, trigger_seconds=None)
+        return echo_writer(read_sliced_stream(spark, ws.source, "deliveries"), text, rows, ws.checkpoint)
 
     write_time_slices(deliveries, ws.source)
-    with_restarts(lambda: run_until_caught_up(start()))
+    with_restarts(lambda: run_on_trigger_until_caught_up(start()))
     return read_echo_rows(spark, rows)
 
 
