@@ -141,9 +141,8 @@ def test_repeated_lines(docs, empty):
     for doc, text in in_order():
         for i, line in enumerate((text or "").split("\n")):
             if line.strip():
-                thai = len(line.encode()) > 2 * len(line)
-                spaced = re.sub(r"(\S)", r"\1 ", line) if thai else line
-                lines[line] = set(m[1] for m in re.finditer(line_dedup.SHINGLE, spaced.lower()))
+                padded = " " * 11 + line.strip().lower()
+                lines[line] = {padded[i:i + 12] for i in range(len(padded))}
                 places.setdefault(line, []).append((-1 if doc is None else doc, i))
     group = groups_by_brute_force(lines)
     first = {}
@@ -158,6 +157,18 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    # made-up links, times, ids, rows and calls
+    text = "\n".join(f"{start}{end}" for start in (
+        "https://www.example.org/library/", "2024-05-17T1", "item-0000-0000-0000-", "red,green,blue,white,",
+        "print(total_of_all(", "日本語の文章です。これは長い行の") for end in ("0:00", "1:07", "25x9"))
+    first_differ = "7 spoons of sugar\n8 spoons of sugar"
+    long = "https://www.example.org/" + "".join(map(str, range(100)))
+    rows = spark.createDataFrame([(1, text), (2, first_differ), (3, long), (4, long + "0\nnew")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert got == {1: text, 2: first_differ, 3: long, 4: "new"}
+
+
 def test_benchmark_passages(spark, docs, empty, monkeypatch):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("q1", " ".join(split(DOCS[3][1])[5:40])), ("q2", "KARA, lost!"), ("q3", None), ("q4", "..."),
