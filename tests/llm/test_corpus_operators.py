@@ -78,6 +78,17 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_repeated_within_a_document_go_everywhere(spark):
+    round_of_ten, other = " ".join(f"w{i}" for i in range(10)), " ".join(f"v{i}" for i in range(80))
+    rows = [(1, " ".join([round_of_ten] * 30)), (2, " ".join([round_of_ten] * 30)), (3, other),
+            (4, f"{other} and {other} or {other}"), (4, f"again {other}")]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    for docs in (apart, apart.coalesce(1)):
+        got = sorted(tuple(r) for r in substring_dedup.remove_repeated_passages(docs).collect())
+        assert got == [(1, 300, 0, rows[0][1]), (2, 300, 300, ""), (3, 80, 0, other), (4, 81, 80, "again"),
+                       (4, 242, 240, "and or")]
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % 31 for a in substring_dedup.COVER for b in substring_dedup.COVER} == set(range(31))
 
