@@ -54,6 +54,15 @@ class Network:
         self.start = n + 1
         self.word_class = np.append(self.word_class, classes)
 
+    def packed(self) -> bytes:
+        """All weights, one after the other."""
+        return b"".join(w.tobytes() for w in self.weights.values())
+
+    def unpack(self, flat: np.ndarray) -> None:
+        """Take over weights in the order of ``packed``."""
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(flat, ends))}
+
     def states(self, before: np.ndarray, state: np.ndarray, keep: bool = False):
         """States that follow the words ``before`` (texts, steps), from the state carried so far."""
         w, h = self.weights, HIDDEN
@@ -167,20 +176,23 @@ class Network:
     def _begun(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         return [np.append(np.int32(self.start), text) for text in texts]
 
-    def train(self, texts: list[np.ndarray], rounds: int) -> None:
-        """Truncated backpropagation: states are carried from window to window, slopes aren't."""
+    def train(self, texts: list[np.ndarray], rounds: int, only: int | None = None) -> None:
+        """Truncated backpropagation: states are carried from window to window, slopes aren't.
+
+        ``only`` is the number of the one round to do, at the rates it has among all."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
         # each part begins with the last word of the one before
         parts = [text[at:at + TRAIN_STRETCH + 1] for text in self._begun(texts)
                  for at in range(0, len(text) - 1, TRAIN_STRETCH)]
-        step, steps = 0, rounds * sum(1 for _ in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW))
-        for _ in range(rounds):
+        steps = sum(1 for _ in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW))
+        step, before_it = 0, steps * (only or 0)
+        for _ in range(rounds if only is None else 1):
             for group, begins, before, words, real in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW):
                 state = np.zeros((len(group), HIDDEN), np.float32) if begins else state[:len(group)]
                 slopes, state = self._slopes(before, words, real, state)
                 step += 1
-                rate = RATE * (1 - step / (steps + 1))
+                rate = RATE * (1 - (before_it + step) / (rounds * steps + 1))
                 for k, slope in slopes.items():
                     mean[k] += 0.1 * (slope - mean[k])
                     spread[k] += 0.01 * (slope * slope - spread[k])

@@ -2,7 +2,9 @@
 
 Word counts come from all training documents.  A gated recurrent network tells
 from the words so far which words are likely next; it begins with the counts and
-is trained on up to ``SAMPLE_DOCUMENTS`` of the training documents.  A word
+learns from all training documents.  In each round every task trains the shared
+network on its own documents, and the mean of what they learnt is shared next;
+so scores depend a little on how the rows are partitioned.  A word
 outside its vocabulary gets the probability of such words, shared out by their
 counts.  The state is carried through a document from its first word to its end.
 
@@ -20,6 +22,7 @@ Other words are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,9 @@ from msgclock.sources.tables import read_table
 
 VOCABULARY = 4096
 SHARED_WORDS = 1_000_000
-SAMPLE_DOCUMENTS = 3000
 ROUNDS = 2
+# A task trains on about so many words at once, which bounds its memory.
+BLOCK_WORDS = 1 << 20
 _END = np.uint64(1)
 
 
@@ -87,18 +91,39 @@ def _with_ends(found: ta.Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.code, found.first[1:], _END), found.first + np.arange(len(found.first))
 
 
+def _trained(words: WordCounts, network: Network, turn: int):
+    """The weights after training on a task's documents, and the number of words they come from."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine, texts, waiting, n = deepcopy(network), [], 0, 0
+        for batch in batches:
+            for part in ta.slices(batch.column("text")):
+                code, first = _with_ends(ta.words(part, lower=True))
+                texts += np.split(words.look_up(code)[1], first[1:-1])
+                waiting += len(code)
+                if waiting >= BLOCK_WORDS:
+                    mine.train(texts, ROUNDS, turn)
+                    texts, waiting, n = [], 0, n + waiting
+        if texts:
+            mine.train(texts, ROUNDS, turn)
+        if n + waiting:
+            yield pa.RecordBatch.from_pydict({"n": [n + waiting], "weights": [mine.packed()]})
+    return run
+
+
+def _mean(one: tuple[int, np.ndarray], two: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    n = one[0] + two[0]
+    return n, one[1] + (two[1] - one[1]) * np.float32(two[0] / n)
+
+
 def learn(docs: DataFrame, words: WordCounts) -> Network | None:
-    """Train the network on a sample of the documents; without words there is none."""
+    """Train the network on all the documents; without words there is none."""
     if not len(words.vocabulary):
         return None
     network = Network(words.vocabulary, words.tokens - int(words.vocabulary.sum()))
-    # at most SAMPLE_DOCUMENTS ids, so they can go to every task
-    sample = docs.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    texts = []
-    for row in docs.join(F.broadcast(sample), "id").select("text").toLocalIterator():
-        for part in ta.slices(pa.array([row.text], pa.string())):
-            texts.append(words.look_up(_with_ends(ta.words(part, lower=True))[0])[1])
-    network.train(texts, ROUNDS)
+    for turn in range(ROUNDS):
+        learnt = docs.select("text").mapInArrow(_trained(words, network, turn), "n long, weights binary")
+        network.unpack(learnt.rdd.map(lambda row: (row.n, np.frombuffer(row.weights, np.float32)))
+                       .treeReduce(_mean, depth=3)[1])
     return network
 
 

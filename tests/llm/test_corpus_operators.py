@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from msgclock.llm import (decontaminate, fingerprints, html_text, language_model, line_dedup, mixing,
                           near_dedup, substring_dedup, suffix_dedup, toxicity)
@@ -284,6 +285,19 @@ def test_language_model(docs, empty, monkeypatch):
     assert language_model.log_likelihoods(empty).count() == 0
 
 
+def test_language_model_learns_from_every_document(spark):
+    # one text has its words in a fixed order, and thousands of short ones come before it by the hash of their ids
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "w1") for i in ids[:-1]] + [(ids[-1], "w1 w2 w3 w4 w5 w6 w7 w8 " * 40_000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(2)
+    words = language_model.WordCounts(docs.select("text").mapInArrow(language_model._counts, "code long, n long")
+                                      .groupBy("code").agg(F.sum("n").alias("n")))
+    text = np.tile(words.look_up(language_model.ta.words(next(language_model.ta.slices(
+        language_model.pa.array(["w1 w2 w3 w4 w5 w6 w7 w8"]))), lower=True).code)[1], 40)
+    untrained = language_model.Network(words.vocabulary, 1)
+    assert language_model.learn(docs, words).score([text])[0] > 0.5 * untrained.score([text])[0]
+
+
 def test_network_learns_an_order_of_words():
     text = np.tile(np.arange(8, dtype=np.int32), 40)
     network = language_model.Network(np.full(8, 40), 1)
