@@ -21,11 +21,14 @@ document has already.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,61 +42,142 @@ TOP_TERMS = 200
 ONE = 1_000_000_000
 PREFIX_BYTES = (8, 16, 32)
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-# Terms that a task counts before it hands them on.
-HELD_TERMS = 400_000
+# A task hands its counts on after so many terms of documents.
+HELD_TERMS = 3_000_000
 # Terms whose shares one task compares, and the numbers it holds for that at once.
 BLOCK_TERMS = 20_000
 BLOCK_NUMBERS = 2_000_000
 
 
-def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and occurrences of each term by lang, source and ``apart``: the first
-    prefix (by its place in PREFIX_BYTES) that no smaller term of the document has."""
-    held: dict[tuple, list[int]] = {}
-    last = len(PREFIX_BYTES)
-
-    def counted() -> pa.RecordBatch:
-        columns = list(zip(*held)) or [()] * 4
-        numbers = list(zip(*held.values())) or [()] * 2
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns, kinds), *[pa.array(n, pa.int64()) for n in numbers]],
-            ["lang", "source", "term", "apart", "docs", "n"])
+class _Terms:
+    """Terms of one lang's documents: numbered, and with flat arrays of where they occur."""
+
+    def __init__(self) -> None:
+        self.number: defaultdict[bytes, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.term, self.n = array("i"), array("q")
+        self.shared = [bytearray() for _ in PREFIX_BYTES]
+        self.sources: list[str] = []
+        self.sizes: list[int] = []
+
+    def add(self, text: bytes, source: str) -> None:
+        found = Counter(TERM.findall(text.lower()))
+        if not found:
+            return
+        terms = sorted(found)
+        self.term.extend(map(self.number.__getitem__, terms))
+        self.n.extend(map(found.__getitem__, terms))
+        for size, shared in zip(PREFIX_BYTES, self.shared):
+            prefixes = [term[:size] for term in terms]
+            shared.append(False)
+            shared.extend(map(eq, prefixes[1:], prefixes))
+        self.sources.append(source)
+        self.sizes.append(len(terms))
+
+    def counted(self, lang: str) -> pa.RecordBatch:
+        """A row for each term: its occurrences by source, and for each level of prefixes
+        the documents in which no smaller term has the same prefix."""
+        size, levels = len(self.number), len(PREFIX_BYTES) + 1
+        term, n = np.frombuffer(self.term, np.int32).astype(np.int64), np.frombuffer(self.n, np.int64)
+        docs = np.stack([*[np.bincount(term[np.frombuffer(shared, np.uint8) == 0], minlength=size)
+                           for shared in self.shared], np.bincount(term, minlength=size)], axis=1)
+        names = pa.array(self.sources, pa.string()).dictionary_encode()
+        sizes, lists = _by_source(term, np.repeat(names.indices.to_numpy(), self.sizes), names.dictionary, n, size)
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * size, pa.string()), "term": pa.array(list(self.number), pa.binary()),
+            "docs": _lists(np.full(size, levels), pa.array(docs.ravel())), "sources": _lists(sizes, lists)})
 
+
+def _by_source(term: np.ndarray, source: np.ndarray, names: pa.Array, n: np.ndarray, size: int) -> tuple[np.ndarray, pa.Array]:
+    """Adds up n for each term and source: the number of sources of each term, and all their (source, n)."""
+    pair, at = np.unique(term * max(1, len(names)) + source, return_inverse=True)
+    total = np.zeros(len(pair), np.int64)
+    np.add.at(total, at, n)
+    term, source = np.divmod(pair, max(1, len(names)))
+    return np.bincount(term, minlength=size), pa.StructArray.from_arrays(
+        [names.take(pa.array(source)), pa.array(total)], ["source", "n"])
+
+
+def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    langs: defaultdict[str, _Terms] = defaultdict(_Terms)
+    held = 0
     for batch in batches:
         for text, lang, source in zip(*[batch.column(c) for c in ("text", "lang", "source")]):
-            found, before = Counter(TERM.findall(text.as_py().encode().lower())), b""
-            lang, source = lang.as_py(), source.as_py()
-            for term in sorted(found):
-                apart = 0
-                while apart < last and term[:PREFIX_BYTES[apart]] == before[:PREFIX_BYTES[apart]]:
-                    apart += 1
-                before = term
-                count = held.setdefault((lang, source, term, apart), [0, 0])
-                count[0] += 1
-                count[1] += found[term]
-            if len(held) > HELD_TERMS:
-                yield counted()
-                held.clear()
-    yield counted()
+            terms = langs[lang.as_py()]
+            before = len(terms.term)
+            terms.add(text.as_py().encode(), source.as_py())
+            held += len(terms.term) - before
+            if held > HELD_TERMS:
+                yield from (found.counted(name) for name, found in langs.items())
+                langs.clear()
+                held = 0
+    yield from (found.counted(name) for name, found in langs.items())
+
+
+def _lists(sizes, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
+
+
+def _groups(rows: pa.Table, size: int | None) -> np.ndarray:
+    """Numbers the runs of rows alike in lang and in the first ``size`` bytes of their terms."""
+    new = np.zeros(len(rows), np.int64)
+    lang, term = rows["lang"].combine_chunks(), rows["term"].combine_chunks()
+    for column in (lang, pc.binary_slice(term, 0, size) if size and len(rows) else term):
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.cumsum(new)
+
+
+def _refined(rows: pa.Table, least_documents: int) -> pa.RecordBatch:
+    """Discards rows whose prefix has too few documents, level by level, and adds up those of each term left."""
+    for level, size in enumerate((*PREFIX_BYTES, None)):
+        rows = rows.combine_chunks()
+        group = _groups(rows, size)
+        docs = rows["docs"].combine_chunks().flatten().to_numpy()[level::len(PREFIX_BYTES) + 1]
+        enough = np.bincount(group, docs) >= least_documents
+        rows, group = rows.filter(pa.array(enough[group])), group[enough[group]]
+    rows, lists = rows.combine_chunks(), rows["sources"].combine_chunks()
+    new = np.diff(group, prepend=-1) != 0
+    first = pa.array(np.flatnonzero(new))
+    term = np.repeat(np.cumsum(new) - 1, lists.value_lengths().to_numpy())
+    source, n = lists.flatten().field("source").dictionary_encode(), lists.flatten().field("n").to_numpy()
+    sizes, by_source = _by_source(term, source.indices.to_numpy(), source.dictionary, n, len(first))
+    total = np.zeros(len(first), np.int64)
+    np.add.at(total, term, n)
+    return pa.RecordBatch.from_pydict({
+        "lang": rows["lang"].take(first).combine_chunks(),
+        "term": rows["term"].take(first).combine_chunks().cast(pa.string()), "n": total,
+        "sources": _lists(sizes, by_source)})
+
+
+def _refine(least_documents: int):
+    """Refines sorted rows as they come; those of one shortest prefix are held together."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([*held[-1:], batch]).combine_chunks()
+            group = _groups(rows, PREFIX_BYTES[0])
+            begin = int(np.searchsorted(group, group[-1])) - (len(rows) - len(batch))
+            if begin > 0:
+                yield _refined(pa.Table.from_batches([*held, batch[:begin]]), least_documents)
+                held = []
+            elif begin == 0 and held:
+                yield _refined(pa.Table.from_batches(held), least_documents)
+                held = []
+            held.append(batch[max(begin, 0):])
+        if held:
+            yield _refined(pa.Table.from_batches(held), least_documents)
+    return run
 
 
 def kept_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, term, n, sources): each lang's terms in enough documents, their occurrences
     in the lang, and as (source, n) those in each source that has them."""
-    counts = docs.mapInArrow(_term_counts, "lang string, source string, term binary, apart int, docs long, n long")
-    prefixes = [f"p{size}" for size in PREFIX_BYTES]
-    # one shuffle and one sort serve all levels
-    terms = (counts.withColumns({p: F.substring("term", 1, size) for p, size in zip(prefixes, PREFIX_BYTES)})
-             .repartition("lang", prefixes[0]).sortWithinPartitions("lang", *prefixes, "term"))
-    for level, prefix in enumerate([*prefixes, "term"]):
-        alike = Window.partitionBy("lang", *prefixes[:level], prefix)
-        terms = (terms.withColumn("with_prefix", F.sum(F.when(F.col("apart") <= level, F.col("docs"))).over(alike))
-                 .where(F.col("with_prefix") >= least_documents))
-    by_source = terms.groupBy("lang", *prefixes, "term", "source").agg(F.sum("n").alias("n"))
-    return (by_source.groupBy("lang", *prefixes, "term")
-            .agg(F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
-            .select("lang", F.col("term").cast("string").alias("term"), "n", "sources"))
+    sources = "sources array<struct<source: string, n: bigint>>"
+    return (docs.mapInArrow(_term_counts, f"lang string, term binary, docs array<bigint>, {sources}")
+            .repartition("lang", F.substring("term", 1, PREFIX_BYTES[0])).sortWithinPartitions("lang", "term")
+            .mapInArrow(_refine(least_documents), f"lang string, term string, n bigint, {sources}"))
 
 
 def share(count: Column, total: Column) -> Column:

@@ -117,7 +117,7 @@ def test_draw_towards_a_target(spark, docs, empty):
 def test_source_divergence(docs, empty, monkeypatch):
     monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 5)  # several blocks
     monkeypatch.setattr(source_divergence, "BLOCK_NUMBERS", 6)
-    monkeypatch.setattr(source_divergence, "HELD_TERMS", 20)
+    monkeypatch.setattr(source_divergence, "HELD_TERMS", 5)
     within, count = defaultdict(Counter), defaultdict(Counter)
     for _, text, lang, source in DOCS:
         terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
