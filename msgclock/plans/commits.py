@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgclock.operators.asof import join_latest_before
 from msgclock.operators.broadcast import checked_broadcast
+from msgclock.operators.deliveries import drop_copies
 from msgclock.operators.scan import ordered_scan
-from msgclock.sources.tables import read_table
+from msgclock.sources.tables import DELIVERY_COPY_KEY, read_table
 
 PARTITION_KEY = ["run_id", "topic", "partition"]
 # Commit sequence numbers are scanned in blocks of this many batches.
@@ -86,6 +88,22 @@ def resume_offsets_after_stop(offset_commits: DataFrame, deliveries: DataFrame)
                     F.coalesce("pending_records", F.lit(0)).alias("pending_records")))
 
 
+def crash_replay_exposure(deliveries: DataFrame, offset_commits: DataFrame) -> DataFrame:
+    """What a crash right after each delivery would cost: the offsets read since the last commit.
+
+    The last commit is the latest one of the partition at or before the receipt.
+    Without one, a restart reads from offset 0.  ``uncommitted`` is signed: at 0 or
+    less the record had been committed before it was read (again).
+    """
+    received = drop_copies(deliveries.select(*DELIVERY_COPY_KEY))
+    commits = distinct_commits(offset_commits).select(*PARTITION_KEY, "commit_ms", "batch_id", "committed_offset")
+    joined = join_latest_before(received, commits, PARTITION_KEY, "received_ms", "commit_ms", ["batch_id"], "last")
+    return joined.select(
+        *DELIVERY_COPY_KEY, "last.batch_id", "last.committed_offset",
+        (F.col("received_ms") - F.col("last.commit_ms")).alias("commit_age_ms"),
+        (F.col("offset") + 1 - F.coalesce("last.committed_offset", F.lit(0))).alias("uncommitted"))
+
+
 # --- jobs over a folder of log tables -------------------------------------------------
 
 def consumer_lag_per_partition_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,6 +124,11 @@ def resume_offsets_after_stop_job(spark: SparkSession, source_dir: str) -> DataF
                                      read_table(spark, source_dir, "deliveries"))
 
 
+def crash_replay_exposure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crash_replay_exposure(read_table(spark, source_dir, "deliveries"),
+                                 read_table(spark, source_dir, "offset_commits"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 _DISTINCT_COMMITS_SQL = """
@@ -151,3 +174,14 @@ SELECT l.run_id, l.topic, l."partition", l.resume_offset, l.last_commit_ms,
           AND d."offset" >= l.resume_offset) AS pending_records
 FROM l
 """
+
+CRASH_REPLAY_EXPOSURE_SQL = f"""
+WITH c AS ({_DISTINCT_COMMITS_SQL}),
+latest AS (SELECT run_id, topic, "partition", commit_ms, max(batch_id) AS batch_id, arg_max(committed_offset, batch_id) AS committed_offset
+           FROM c GROUP BY ALL),
+d AS (SELECT DISTINCT run_id, topic, "partition", "offset", received_ms FROM deliveries)
+SELECT d.*, latest.batch_id, latest.committed_offset, received_ms - commit_ms AS commit_age_ms,
+       "offset" + 1 - coalesce(latest.committed_offset, 0) AS uncommitted
+FROM d ASOF LEFT JOIN latest ON d.run_id = latest.run_id AND d.topic = latest.topic AND d."partition" = latest."partition"
+  AND d.received_ms >= latest.commit_ms
+"""
