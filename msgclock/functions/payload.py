@@ -83,6 +83,15 @@ def _canonical_fields(value: Column) -> tuple[Column, Column]:
     return m.cast(T.LongType()), t.cast(T.LongType())
 
 
+def payload_fields(value: Column | str = "value") -> Column:
+    """The distinct names at the top level of a payload object, whatever they are, in
+    order, with JSON escapes resolved; NULL for anything but an object."""
+    value = F.col(value) if isinstance(value, str) else value
+    parsed = F.from_json(value, T.MapType(T.StringType(), T.StringType()), _PARSE_OPTIONS)
+    usual = F.array(F.lit("message_no"), F.lit("Time"))
+    return F.when(value.rlike(_CANONICAL), usual).otherwise(F.array_distinct(F.map_keys(parsed)))
+
+
 def decode_parsed(parsed: Column) -> Column:
     """``struct<message_no bigint, sent_ms bigint, status string>`` from a parsed payload.
 

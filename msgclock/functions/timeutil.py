@@ -18,9 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_to(ms: Column | str, width: int) -> Column:
-    """Round epoch milliseconds down to a multiple of ``width`` (toward minus infinity)."""
+    """Round epoch milliseconds down to a multiple of ``width`` (toward minus infinity);
+    NULL where that is below the smallest bigint."""
     ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(width).cast("long"))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width).cast("long")))
 
 
 def floor_div(ms: Column | str, width: Column | int) -> Column:

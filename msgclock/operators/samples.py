@@ -30,6 +30,11 @@ def truncating_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a.cast("long"), F.when(b != 0, b.cast("long")))
 
 
+def exact_sum(values: Column | str) -> Column:
+    """Sum of bigints as a decimal, which no number of them can exceed (``F.sum`` fails there)."""
+    return F.sum((F.col(values) if isinstance(values, str) else values).cast("decimal(20,0)"))
+
+
 def integer_throughput(count: Column, duration_s: Column) -> Column:
     """Messages per second as the measuring harness reports it: ``count div duration_s``.
 
@@ -85,11 +90,12 @@ def latest_latency(latencies: DataFrame, order_col: Column | None = None,
 
 
 def sample_summary(sample: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Size, total and integer mean (truncated toward zero) of a latency sample."""
-    agg = sample.groupBy(*by).agg(F.count(F.lit(1)).alias("sample_size"),
-                                  F.sum("latency_ms").cast("long").alias("total_latency_ms"))
-    return agg.withColumn("avg_latency_ms",
-                          truncating_div(F.col("total_latency_ms"), F.col("sample_size")))
+    """Size, total and integer mean (truncated toward zero) of a latency sample.
+
+    A message without a latency counts in the size alone; a total beyond a bigint is NULL."""
+    agg = sample.groupBy(*by).agg(F.count(F.lit(1)).alias("sample_size"), exact_sum("latency_ms").alias("__total"))
+    return agg.select(*by, "sample_size", F.col("__total").try_cast("long").alias("total_latency_ms"),
+                      F.call_function("div", "__total", F.col("sample_size").cast("decimal(20,0)")).alias("avg_latency_ms"))
 
 
 def sample_slots(messages: DataFrame, n: int = DEFAULT_SAMPLE_SLOTS,

@@ -23,7 +23,8 @@ def consumer_clock_drift(deliveries: DataFrame) -> DataFrame:
     bigint is left out.
     """
     distinct = deliveries.select(*POSITION, "received_ms", epoch_ms("log_time").alias("log_ms")).distinct()
-    delays = distinct.select("run_id", "log_ms", F.try_subtract("received_ms", "log_ms").alias("delay")).dropna()
+    delays = distinct.select("run_id", "log_ms", F.try_subtract("received_ms", "log_ms").alias("delay"))
+    delays = delays.where("run_id IS NOT NULL AND log_ms IS NOT NULL AND delay IS NOT NULL")
     return floor_lines(delays).select(
         F.col("group").alias("run_id"), F.col("n").alias("rows"), F.col("start").alias("floor_ms"),
         (F.col("slope") * 1_000_000).alias("drift_ppm"), F.col("mean_above").alias("mean_above_floor_ms"))

@@ -74,16 +74,17 @@ def rolling_mean_latency(deliveries: DataFrame, rows: int = 100) -> DataFrame:
     sum ``rows`` arrivals back is fetched by an equi-join on
     (run_id, arrival), so no run is ever sorted in one task.
     """
-    lat = ok_latencies(deliveries).select("run_id", *ARRIVAL_ORDER, "message_no", "latency_ms")
+    lat = ok_latencies(deliveries).select("run_id", *ARRIVAL_ORDER, "message_no", "latency_ms",
+                                          F.col("latency_ms").cast("decimal(20,0)").alias("__exact"))
     scanned = ordered_scan(lat, ["run_id"], ARRIVAL_ORDER, "received_ms", 1000,
-                           row_number="arrival", running_sums={"__cum": "latency_ms"})
+                           row_number="arrival", running_sums={"__cum": "__exact"})
     back = scanned.select("run_id", (F.col("arrival") + rows).alias("arrival"),
                           F.col("__cum").alias("__cum_back"))
     joined = scanned.join(back, ["run_id", "arrival"], "left")
     window_rows = F.least(F.col("arrival"), F.lit(rows))
     total = F.col("__cum") - F.coalesce(F.col("__cum_back"), F.lit(0))
     return joined.select("run_id", "arrival", "message_no", "latency_ms",
-                         (total / window_rows).alias("rolling_mean_ms"))
+                         (total.cast("double") / window_rows).alias("rolling_mean_ms"))
 
 
 def latency_rank_within_run(deliveries: DataFrame) -> DataFrame:

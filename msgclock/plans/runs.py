@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from msgclock.functions.text import trimmed
 from msgclock.operators.deliveries import ok_latencies
 from msgclock.operators.quantiles import nearest_rank_percentiles
+from msgclock.operators.samples import exact_sum
 from msgclock.plans.latency import OK_LATENCIES_SQL
 from msgclock.session import cut_lineage
 from msgclock.sources.tables import read_table
@@ -88,11 +89,11 @@ def producer_config_cube(deliveries: DataFrame, bench_runs: DataFrame) -> DataFr
     runs over one row per run.
     """
     per_run = (ok_latencies(deliveries).groupBy("run_id")
-               .agg(F.count(F.lit(1)).alias("__n"), F.sum("latency_ms").alias("__s")))
+               .agg(F.count(F.lit(1)).alias("__n"), exact_sum("latency_ms").alias("__s")))
     joined = per_run.join(bench_runs.select("run_id", "acks", "linger_ms", "batch_size"), "run_id")
     return (joined.cube("acks", "linger_ms", "batch_size")
             .agg(F.count_distinct("run_id").alias("runs"), F.sum("__n").alias("ok_rows"),
-                 (F.sum("__s") / F.sum("__n")).alias("mean_latency_ms")))
+                 (F.sum("__s").cast("double") / F.sum("__n")).alias("mean_latency_ms")))
 
 
 REGRESSION_TERMS = ["intercept", "linger_ms", "batch_kib", "acks_all", "flink"]

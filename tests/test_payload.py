@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from msgclock.functions.payload import decode_payload, encode_key, encode_payload
+from msgclock.functions.payload import decode_payload, encode_key, encode_payload, payload_fields
 
 # (value, message_no, sent_ms, status); the payloads are made up for the test.
 CASES = [
@@ -64,3 +65,12 @@ def test_decoded_columns_parse_once(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert out.select(F.col("status")).first()[0] == "ok"
+
+
+@pytest.mark.parametrize("value, fields", [
+    ('{"message_no":1,"Time":2}', ["message_no", "Time"]), ("{}", []), ("[1]", None), (None, None),
+    ('{a:null,"b":{"c":1,"a":2},"b":3,"x\\u0041\\n":[{"q":1}]," s ":"{\\"z\\":1}"}', ["a", "b", "xA\n", " s "]),
+    ('{"Time":1,"time":2,"":3}', ["Time", "time", ""])])
+def test_field_names_of_a_payload(spark, value, fields):
+    df = spark.createDataFrame([(value,)], "value string")
+    assert df.select(payload_fields("value")).first()[0] == fields
