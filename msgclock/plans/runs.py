@@ -5,18 +5,24 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgclock.functions.text import trimmed
+from msgclock.operators.asof import join_latest_before
 from msgclock.operators.deliveries import ok_latencies
+from msgclock.operators.intervals import join_overlapping
 from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.operators.samples import exact_sum
+from msgclock.operators.scan import ordered_scan
 from msgclock.plans.latency import OK_LATENCIES_SQL
 from msgclock.session import cut_lineage
 from msgclock.sources.tables import read_table
 
+# Loads last minutes; they are matched by the hours that they touch.
+LOAD_STRETCH_MS = 3_600_000
+
 
 def restart_chains(bench_runs: DataFrame) -> DataFrame:
     """Follow each run's chain of restarts back to the original run.
@@ -96,6 +102,50 @@ def producer_config_cube(deliveries: DataFrame, bench_runs: DataFrame) -> DataFr
                  (F.sum("__s").cast("double") / F.sum("__n")).alias("mean_latency_ms")))
 
 
+def run_interference(published: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pairs of runs that sent at the same time, and the latency of each one then and otherwise.
+
+    A run's load lasts from its first to its last send.  Latencies are summed by run
+    and send time and added up in that order, so an overlap costs two look-ups, at
+    its two ends, however many messages it holds.
+    """
+    loads = cut_lineage(published.groupBy("run_id").agg(F.min("send_ms").alias("first_ms"), F.max("send_ms").alias("last_ms")))
+    others = loads.toDF("other_run_id", "other_first_ms", "other_last_ms")
+    pairs = cut_lineage(
+        join_overlapping(loads, others, ("first_ms", "last_ms"), ("other_first_ms", "other_last_ms"), LOAD_STRETCH_MS)
+        .where("run_id <> other_run_id")
+        .select("run_id", "other_run_id", F.greatest("first_ms", "other_first_ms").alias("overlap_from_ms"),
+                F.least("last_ms", "other_last_ms").alias("overlap_to_ms")))
+
+    topics = published.select("run_id", "topic").distinct()
+    shared = (pairs.select("run_id", "other_run_id").join(topics, "run_id")
+              .join(topics.toDF("other_run_id", "topic"), ["other_run_id", "topic"])
+              .groupBy("run_id", "other_run_id").agg(F.count("*").alias("shared_topics")))
+
+    by_time = (ok_latencies(deliveries).where("latency_ms IS NOT NULL").groupBy("run_id", "sent_ms")
+               .agg(F.count("*").alias("rows"), exact_sum("latency_ms").alias("sum")))
+    so_far = cut_lineage(ordered_scan(by_time, ["run_id"], ["sent_ms"], "sent_ms", 1000,
+                                      running_sums={"rows_so_far": "rows", "sum_so_far": "sum"})
+                         .select("run_id", "sent_ms", "rows_so_far", "sum_so_far"))
+    ends = pairs.select("run_id", "other_run_id", F.inline(F.array(
+        F.struct((F.col("overlap_from_ms") - 1).alias("at_ms"), F.lit(-1).alias("sign")),
+        F.struct(F.col("overlap_to_ms").alias("at_ms"), F.lit(1).alias("sign")))))
+    during = (join_latest_before(ends, so_far, ["run_id"], "at_ms", "sent_ms", name="found")
+              .groupBy("run_id", "other_run_id").agg(
+                  F.sum(F.col("sign") * F.coalesce("found.rows_so_far", F.lit(0))).alias("rows_during"),
+                  F.sum(F.col("sign") * F.coalesce("found.sum_so_far", F.lit(0))).alias("sum_during")))
+    whole = so_far.groupBy("run_id").agg(F.max("rows_so_far").alias("rows"), F.max_by("sum_so_far", "sent_ms").alias("sum"))
+
+    def mean(total: Column, rows: Column) -> Column:
+        return F.when(rows > 0, total.cast("double") / rows)
+
+    pair = ["run_id", "other_run_id"]
+    return (pairs.join(shared, pair, "left").join(during, pair).join(whole, "run_id", "left").select(
+        *pair, "overlap_from_ms", "overlap_to_ms", F.coalesce("shared_topics", F.lit(0)).alias("shared_topics"), "rows_during",
+        mean(F.col("sum_during"), F.col("rows_during")).alias("mean_during_ms"),
+        mean(F.col("sum") - F.col("sum_during"), F.col("rows") - F.col("rows_during")).alias("mean_otherwise_ms")))
+
+
 REGRESSION_TERMS = ["intercept", "linger_ms", "batch_kib", "acks_all", "flink"]
 # What makes each term a whole number.
 WHOLE = {"batch_kib": 1024}
@@ -179,6 +229,10 @@ def latency_regression_on_config_job(spark: SparkSession, source_dir: str) -> Da
                                         read_table(spark, source_dir, "bench_runs"))
 
 
+def run_interference_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_interference(read_table(spark, source_dir, "published"), read_table(spark, source_dir, "deliveries"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 RESTART_CHAINS_SQL = """
@@ -227,3 +281,18 @@ SELECT b.acks, b.linger_ms, b.batch_size, count(DISTINCT o.run_id) AS runs, coun
 FROM ({OK_LATENCIES_SQL}) o JOIN bench_runs b ON o.run_id = b.run_id
 GROUP BY CUBE (b.acks, b.linger_ms, b.batch_size)
 """
+
+RUN_INTERFERENCE_SQL = f"""
+WITH load AS (SELECT run_id, min(send_ms) AS a, max(send_ms) AS b FROM published GROUP BY run_id),
+pair AS (
+  SELECT x.run_id, y.run_id AS other_run_id, greatest(x.a, y.a) AS overlap_from_ms, least(x.b, y.b) AS overlap_to_ms
+  FROM load x JOIN load y ON x.run_id <> y.run_id AND x.a <= y.b AND y.a <= x.b),
+lat AS ({OK_LATENCIES_SQL})
+SELECT p.*,
+       (SELECT count(*) FROM (SELECT topic FROM published WHERE run_id = p.run_id
+                              INTERSECT SELECT topic FROM published WHERE run_id = p.other_run_id)) AS shared_topics,
+       count(latency_ms) FILTER (sent_ms BETWEEN overlap_from_ms AND overlap_to_ms) AS rows_during,
+       avg(latency_ms) FILTER (sent_ms BETWEEN overlap_from_ms AND overlap_to_ms) AS mean_during_ms,
+       avg(latency_ms) FILTER (NOT sent_ms BETWEEN overlap_from_ms AND overlap_to_ms) AS mean_otherwise_ms
+FROM pair p LEFT JOIN lat ON lat.run_id = p.run_id GROUP BY ALL
+"""

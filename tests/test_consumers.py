@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from msgclock.operators.asof import join_latest_before
 from msgclock.operators.floor_line import closest_line_below, thin_out
+from msgclock.operators.intervals import join_overlapping
 from msgclock.plans.consumers import consumer_backlog, consumer_clock_drift
 
 PICK = random.Random(3)
@@ -85,3 +86,16 @@ def test_latest_row_before_each_row(spark):
                              spark.createDataFrame(right, "k string, at int, tie int, v int"), ["k"], "t", "at", ["tie"], "last")
     want = [(k, t, i, max(((at, tie, v) for o, at, tie, v in right if o == k and at <= t), default=None)) for k, t, i in left]
     assert sorted(((*r[:3], r["last"] and tuple(r["last"])) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_overlapping_intervals_pair_once(spark):
+    def made(n, spread):
+        return [(PICK.choice("ab"), i, at := PICK.randint(-30, 60), at + PICK.choice((0, 3, spread, -2))) for i in range(n)]
+
+    left, right = made(40, 9), [*made(40, 200), ("a", 90, None, 5)]
+    want = sorted((k, i, j) for k, i, a, b in left for o, j, c, d in right
+                  if k == o and c is not None and a <= b and c <= d and a <= d and c <= b)
+    for width in (1, 7, 1000):
+        got = join_overlapping(spark.createDataFrame(left, "k string, i int, a long, b long"),
+                               spark.createDataFrame(right, "k string, j int, c long, d long"), ("a", "b"), ("c", "d"), width, ["k"])
+        assert sorted((r.k, r.i, r.j) for r in got.collect()) == want
