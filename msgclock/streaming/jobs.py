@@ -30,6 +30,7 @@ from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WIND
                                         running_count_writer, store_batch_counts, store_batch_slots,
                                         tap_batch, watermarked_window_counts,
                                         windowed_positions_writer, with_restarts)
+from msgclock.streaming.outages import outage_table, outage_writer, read_outages
 from msgclock.streaming.replay import (WEEK_MS, read_sliced_stream, replay_in_phases,
                                        run_on_trigger_until_caught_up, run_until_caught_up, write_time_slices)
 from msgclock.streaming.sinks import KeyedUpsertLog, read_batches
@@ -185,6 +186,16 @@ def upsert_latency_sample_job(spark: SparkSession, source_dir: str) -> DataFrame
     return table.read(spark).select("run_id", "message_no", "latency_ms", "last_received_ms")
 
 
+def send_outage_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Broker outages per topic, followed over the send log read as a stream."""
+    ws = _Workspace(spark, "outages")
+    table = outage_table(ws.sink)
+    replay_in_phases(read_table(spark, source_dir, "published"), ws.source,
+                     lambda: outage_writer(read_sliced_stream(spark, ws.source, "published"), table, ws.checkpoint),
+                     "send_ms")
+    return read_outages(spark, table)
+
+
 SUMMARY_TABLE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("message_count", T.LongType()),
     T.StructField("throughput_per_s", T.LongType()), T.StructField("sample_size", T.LongType()),
@@ -297,6 +308,18 @@ FROM deliveries d JOIN p ON d.run_id = p.run_id AND d.topic = p.topic
 WHERE d.received_ms - p.send_ms BETWEEN 0 AND 3600000
 """
 
+SEND_OUTAGE_EPISODES_SQL = """
+WITH failed AS (SELECT DISTINCT * FROM published WHERE NOT acked),
+marked AS (SELECT *, coalesce(send_ms - lag(send_ms) OVER (PARTITION BY topic ORDER BY send_ms) > 10000, true) AS starts FROM failed),
+numbered AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY topic ORDER BY send_ms) AS outage FROM marked),
+errors AS (SELECT topic, outage, error, count(*) AS n FROM numbered WHERE error IS NOT NULL GROUP BY ALL),
+main AS (SELECT DISTINCT ON (topic, outage) topic, outage, error FROM errors ORDER BY topic, outage, n DESC, error)
+SELECT o.topic, min(send_ms) AS outage_start_ms, max(send_ms) AS outage_end_ms, count(*) AS failed_sends,
+       count(DISTINCT run_id) AS runs, any_value(main.error) AS main_error
+FROM numbered o LEFT JOIN main ON o.topic = main.topic AND o.outage = main.outage
+GROUP BY o.topic, o.outage
+"""
+
 UPSERT_LATENCY_SAMPLE_SQL = f"""
 SELECT run_id, message_no,
        arg_max(received_ms - sent_ms, (received_ms, topic, "partition", "offset")) AS latency_ms,
