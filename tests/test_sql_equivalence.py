@@ -14,7 +14,7 @@ import pytest
 from compare import assert_matches_sql
 from conftest import data_dir
 
-BATCH_MODULES = ["payloads", "benchmark", "latency", "throughput", "audits", "commits", "consumers", "runs",
+BATCH_MODULES = ["payloads", "benchmark", "latency", "throughput", "audits", "commits", "consumers", "runs", "summaries",
                  "report", "publish", "events_replay"]
 STREAM_MODULE = "msgclock.streaming.jobs"
 
