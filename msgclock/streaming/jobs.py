@@ -53,11 +53,11 @@ class _Workspace:
 
 def _replay_deliveries(spark: SparkSession, source_dir: str, ws: _Workspace, build) -> None:
     """Replay the delivery table through ``build(stream)`` (which returns a writer)
-    in two runs from one checkpoint."""
+    in several runs from one checkpoint."""
     deliveries = read_table(spark, source_dir, "deliveries")
 
     def start():
-        return build(read_sliced_stream(spark, ws.source, "deliveries"))
+        return build(read_sliced_stream(spark, ws.source, "deliveries", None))
 
     replay_in_phases(deliveries, ws.source, start)
 
@@ -191,7 +191,7 @@ def send_outage_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _Workspace(spark, "outages")
     table = outage_table(ws.sink)
     replay_in_phases(read_table(spark, source_dir, "published"), ws.source,
-                     lambda: outage_writer(read_sliced_stream(spark, ws.source, "published"), table, ws.checkpoint),
+                     lambda: outage_writer(read_sliced_stream(spark, ws.source, "published", None), table, ws.checkpoint),
                      "send_ms")
     return read_outages(spark, table)
 
