@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -55,6 +56,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.open: Counter[str] = Counter()  # tags and features of the stack
         self.blocks: list[tuple[str, int, frozenset[str]]] = []
         self.text: list[str] = []
         self.linked = self.links = self.unseen = 0
@@ -62,7 +64,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, frozenset(f for _, own in self.stack for f in own)))
+            self.blocks.append((text, self.linked, frozenset(f for f in self.open if " " in f)))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -70,6 +72,7 @@ class _Blocks(HTMLParser):
             self.end_block()
             if tag == "body":  # a head that was never closed ends here
                 self.stack, self.unseen = [], 0
+                self.open.clear()
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -78,6 +81,7 @@ class _Blocks(HTMLParser):
                  for w in re.findall(r"[a-z]+", value.lower())}
         own = () if tag in INLINE else (f"tag {tag}", *(f"name {w}" for w in names))
         self.stack.append((tag, own))
+        self.open.update((tag, *own))
         self.links += tag == "a"
         self.unseen += tag in UNSEEN
 
@@ -87,9 +91,15 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
+        if tag not in self.open:
+            return
         for k in range(len(self.stack) - 1, -1, -1):
             if self.stack[k][0] == tag:
-                for gone, _ in self.stack[k:]:
+                for gone, own in self.stack[k:]:
+                    for name in (gone, *own):
+                        self.open[name] -= 1
+                        if not self.open[name]:
+                            del self.open[name]
                     self.links -= gone == "a"
                     self.unseen -= gone in UNSEEN
                 del self.stack[k:]
@@ -97,6 +107,13 @@ class _Blocks(HTMLParser):
             if tag in INLINE and self.stack[k][0] not in INLINE:
                 return  # an inline end tag never closes a block
 
+    def parse_marked_section(self, i, report=1):
+        """A declaration that HTML doesn't know is markup up to its first ">"."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if not self.unseen:
             self.text.append(data)

@@ -319,6 +319,13 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>one</p><![foo[bar]]><p>two</p>", ["one", "two"]), ("<![ x><p>one</p>", ["one"]), ("<![if !IE]>one<![endif]>", ["one"]),
+    ("a<div>" * 100_000 + "</p>" * 50_000 + "b", ["a"] * 100_000 + ["b"])], ids=["unknown", "nameless", "known", "deep"])
+def test_blocks_of_odd_pages(page, texts):
+    assert [b.text for b in html_text.leaf_blocks(page)] == texts
+
+
 def test_field_labels_pages_it_has_not_seen():
     pages = html_text.labelled_pages([f"<p>{prose(12)}</p><b>{prose(2)}</b>" for _ in range(40)])
     field = html_text.train(pages[:450])
