@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgclock.functions.payload import OK, with_decoded
-from msgclock.functions.timeutil import received_clock
+from msgclock.functions.timeutil import received_clock, utc_timestamp
 from msgclock.sources.tables import DELIVERY_COPY_KEY
 
 
@@ -22,11 +22,16 @@ def decode_deliveries(deliveries: DataFrame, keep: list[str] | None = None) -> D
     return with_decoded(deliveries.select(*keep, "value")).drop("value")
 
 
-def with_received(df: DataFrame, clock: str = "row") -> DataFrame:
-    """Stamp each consumed record with ``received_ms``, the consumer clock when it is
-    processed: per row (``"row"``) or once per query or micro-batch (``"batch"``).
+def with_received(df: DataFrame, clock: str = "row", name: str = "received_ms") -> DataFrame:
+    """Stamp each consumed record with the consumer clock when it is processed: per
+    row (``"row"``) or once per query or micro-batch (``"batch"``).
     Store the stamped rows before reusing them; the clock changes on every run."""
-    return df.withColumn("received_ms", received_clock(clock))
+    return df.withColumn(name, received_clock(clock))
+
+
+def with_event_time(decoded: DataFrame) -> DataFrame:
+    """Attach ``event_time``: the payload's send time as a TIMESTAMP, for event-time windows."""
+    return decoded.withColumn("event_time", utc_timestamp("sent_ms"))
 
 
 def with_latency(decoded: DataFrame) -> DataFrame:

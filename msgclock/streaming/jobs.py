@@ -27,7 +27,7 @@ from msgclock.streaming.measure import (COUNT_SCHEMA, FIRST_RECEIPT_SCHEMA, WIND
                                         measure_stream, merge_batch_latest, multi_sink_batch,
                                         publish_delivery_join, read_echo_rows, read_running_sample,
                                         read_summed_counts, read_tap_metrics, read_windowed_throughput,
-                                        running_count_writer, store_batch_counts, store_batch_slots,
+                                        running_count_writer, running_sample_writer, store_batch_counts, store_batch_slots,
                                         tap_batch, watermarked_window_counts,
                                         windowed_positions_writer, with_restarts)
 from msgclock.streaming.outages import outage_table, outage_writer, read_outages
@@ -99,9 +99,7 @@ def running_count_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def running_sample_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each run's first-4,999-arrivals latency sample, kept across batches and restarts."""
     ws = _Workspace(spark, "running-sample")
-    _replay_deliveries(spark, source_dir, ws, lambda s: (
-        s.writeStream.option("checkpointLocation", ws.checkpoint)
-        .foreachBatch(lambda df, bid: store_batch_slots(df, ws.sink, bid))))
+    _replay_deliveries(spark, source_dir, ws, lambda s: running_sample_writer(s, ws.sink, ws.checkpoint))
     return read_running_sample(spark, ws.sink)
 
 

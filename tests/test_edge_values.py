@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from fractions import Fraction
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from msgclock.functions.payload import decode_payload, with_decoded
 from msgclock.functions.timeutil import floor_div, utc_timestamp
-from msgclock.operators.deliveries import with_latency
+from msgclock.operators.deliveries import with_latency, with_received
 from msgclock.operators.samples import truncating_div
 from msgclock.operators.scan import ordered_scan
 from msgclock.plans.benchmark import flink_runs
@@ -71,3 +72,11 @@ def test_a_setting_of_one_run_in_a_hundred_million_has_a_coefficient():
     n = Fraction(10 ** 8)
     assert solve_exactly([[n, Fraction(1)], [Fraction(1), Fraction(1)]], [5 * n + 2, Fraction(7)]) == [5, 2]
     assert solve_exactly([[n, n], [n, n]], [n, n]) is None
+
+
+def test_records_are_stamped_with_the_consumer_clock(spark):
+    before = time.time() * 1000 - 1
+    for clock in ("row", "batch"):
+        rows = with_received(spark.range(4), clock, "at").collect()
+        assert all(before <= r["at"] <= time.time() * 1000 + 1 for r in rows)
+        assert clock == "row" or len({r["at"] for r in rows}) == 1
