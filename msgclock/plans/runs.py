@@ -5,20 +5,23 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgclock.functions.payload import OK
 from msgclock.functions.text import trimmed
+from msgclock.functions.timeutil import floor_div
 from msgclock.operators.asof import join_latest_before
-from msgclock.operators.deliveries import ok_latencies
+from msgclock.operators.deliveries import decode_deliveries, ok_latencies
 from msgclock.operators.intervals import join_overlapping
 from msgclock.operators.quantiles import nearest_rank_percentiles
 from msgclock.operators.samples import exact_sum
 from msgclock.operators.scan import ordered_scan
 from msgclock.plans.latency import OK_LATENCIES_SQL
+from msgclock.plans.payloads import DECODED_DELIVERIES_SQL
 from msgclock.session import cut_lineage
-from msgclock.sources.tables import read_table
+from msgclock.sources.tables import DELIVERY_COPY_KEY, read_table
 
 # Loads last minutes; they are matched by the hours that they touch.
 LOAD_STRETCH_MS = 3_600_000
@@ -88,6 +91,34 @@ def engine_comparison(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame
                     "p50_ms", "mean_latency_ms"))
 
 
+def load_latency_curve(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame:
+    """How latency grows with load: per engine and level of messages received per second
+    (1, 2, 4, ...), the seconds and messages seen at it and the latency percentiles.
+
+    Bad payloads are load too; copies count once.  Deliveries are counted by run, second
+    and latency first, so a second's load is summed over its distinct latencies.
+    """
+    decoded = decode_deliveries(deliveries, keep=DELIVERY_COPY_KEY)
+    latency = F.when(F.col("status") == OK, F.try_subtract("received_ms", "sent_ms"))
+    distinct = decoded.groupBy(*DELIVERY_COPY_KEY).agg(
+        F.max(F.when(F.col("status") == OK, 1).otherwise(0)).alias("ok"), F.max(latency).alias("latency_ms"))
+    counts = (distinct.groupBy("run_id", floor_div("received_ms", 1000).alias("second"), "latency_ms")
+              .agg(F.count("*").alias("messages"), F.sum("ok").alias("ok_rows")))
+    second = Window.partitionBy("run_id", "second")
+    first = F.when(F.row_number().over(second.orderBy("latency_ms")) == 1, 1).otherwise(0)
+    levels = cut_lineage(
+        counts.withColumns({"load": F.sum("messages").over(second), "first": first})
+        .join(bench_runs.select("run_id", _engine().alias("engine")), "run_id")
+        .groupBy("engine", F.expr("shiftleft(1L, length(bin(load)) - 1)").alias("load_from"), "latency_ms")
+        .agg(F.sum("first").alias("seconds"), F.sum("messages").alias("messages"), F.sum("ok_rows").alias("ok_rows")))
+    level = ["engine", "load_from"]
+    totals = levels.groupBy(*level).agg(*[F.sum(c).alias(c) for c in ("seconds", "messages", "ok_rows")])
+    stats = nearest_rank_percentiles(levels, level, "latency_ms", {"p50_ms": 50, "p99_ms": 99}, rows_col=None, times_col="messages")
+    of = stats.withColumnsRenamed({"engine": "__engine", "load_from": "__load_from"})
+    return totals.join(of, F.col("engine").eqNullSafe(F.col("__engine")) & (F.col("load_from") == F.col("__load_from")), "left") \
+        .select(*level, "seconds", "messages", "ok_rows", "p50_ms", "p99_ms")
+
+
 def producer_config_cube(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame:
     """Latency by every combination of acks, linger_ms and batch_size, with subtotals.
 
@@ -229,6 +260,10 @@ def latency_regression_on_config_job(spark: SparkSession, source_dir: str) -> Da
                                         read_table(spark, source_dir, "bench_runs"))
 
 
+def load_latency_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_latency_curve(read_table(spark, source_dir, "deliveries"), read_table(spark, source_dir, "bench_runs"))
+
+
 def run_interference_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_interference(read_table(spark, source_dir, "published"), read_table(spark, source_dir, "deliveries"))
 
@@ -275,6 +310,21 @@ FROM (SELECT engine, count(*) AS runs FROM r GROUP BY engine) e
 LEFT JOIN m ON e.engine = m.engine LEFT JOIN s ON e.engine = s.engine
 """
 
+LOAD_LATENCY_CURVE_SQL = f"""
+WITH d AS (
+  SELECT run_id, floor(received_ms / 1000) AS second, bool_or(status = 'ok') AS ok,
+         max(received_ms - sent_ms) FILTER (status = 'ok') AS latency_ms
+  FROM ({DECODED_DELIVERIES_SQL}) GROUP BY run_id, topic, "partition", "offset", received_ms),
+l AS (SELECT lower(trim(engine)) AS engine, d.*, count(*) OVER (PARTITION BY d.run_id, second) AS load
+      FROM d JOIN bench_runs r ON d.run_id = r.run_id),
+b AS (SELECT *, CAST(1 AS BIGINT) << (length(bin(load)) - 1) AS load_from FROM l),
+k AS (SELECT *, row_number() OVER (PARTITION BY engine, load_from ORDER BY latency_ms NULLS LAST) AS rn,
+             count(latency_ms) OVER (PARTITION BY engine, load_from) AS n FROM b)
+SELECT engine, load_from, count(DISTINCT (run_id, second)) AS seconds, count(*) AS messages, count(*) FILTER (ok) AS ok_rows,
+       min(latency_ms) FILTER (rn * 100 >= 50 * n) AS p50_ms, min(latency_ms) FILTER (rn * 100 >= 99 * n) AS p99_ms
+FROM k GROUP BY engine, load_from
+"""
+
 PRODUCER_CONFIG_CUBE_SQL = f"""
 SELECT b.acks, b.linger_ms, b.batch_size, count(DISTINCT o.run_id) AS runs, count(*) AS ok_rows,
        avg(o.latency_ms) AS mean_latency_ms
