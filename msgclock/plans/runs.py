@@ -21,6 +21,7 @@ from msgclock.operators.scan import ordered_scan
 from msgclock.plans.latency import OK_LATENCIES_SQL
 from msgclock.plans.payloads import DECODED_DELIVERIES_SQL
 from msgclock.session import cut_lineage
+from msgclock.sources.subscriptions import subscribed_topics
 from msgclock.sources.tables import DELIVERY_COPY_KEY, read_table
 
 # Loads last minutes; they are matched by the hours that they touch.
@@ -119,6 +120,30 @@ def load_latency_curve(deliveries: DataFrame, bench_runs: DataFrame) -> DataFram
         .select(*level, "seconds", "messages", "ok_rows", "p50_ms", "p99_ms")
 
 
+def compare_with_previous_run(bench_runs: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each run's throughput and latency on every topic it subscribes to, and how they changed
+    from the run before it of the same engine on that topic.
+
+    Throughput counts every delivery; percentiles count ok ones, copies once.  Only
+    run-and-topic figures are put in order."""
+    place = ["run_id", "topic"]
+    received = deliveries.groupBy(*place).agg(F.count("*").alias("__rows"))
+    latencies = nearest_rank_percentiles(ok_latencies(deliveries), place, "latency_ms", {"p50_ms": 50, "p99_ms": 99}, rows_col=None)
+    runs = (subscribed_topics(bench_runs).select(*place)
+            .join(bench_runs.select("run_id", "started_at", "duration_s", _engine().alias("__engine")), "run_id")
+            .join(received, place, "left").join(latencies, place, "left")
+            .withColumn("throughput_per_s", F.coalesce("__rows", F.lit(0)) / F.when(F.col("duration_s") != 0, F.col("duration_s"))))
+    in_order = Window.partitionBy("__engine", "topic").orderBy("started_at", "run_id")
+
+    def change(figure: str, name: str) -> Column:
+        return F.try_subtract(figure, F.lag(figure).over(in_order)).alias(name)
+
+    return runs.select(
+        *place, F.lag("run_id").over(in_order).alias("previous_run_id"),
+        "throughput_per_s", change("throughput_per_s", "throughput_change"), "p50_ms", change("p50_ms", "p50_change_ms"),
+        "p99_ms", change("p99_ms", "p99_change_ms"))
+
+
 def producer_config_cube(deliveries: DataFrame, bench_runs: DataFrame) -> DataFrame:
     """Latency by every combination of acks, linger_ms and batch_size, with subtotals.
 
@@ -264,6 +289,10 @@ def load_latency_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_latency_curve(read_table(spark, source_dir, "deliveries"), read_table(spark, source_dir, "bench_runs"))
 
 
+def compare_with_previous_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return compare_with_previous_run(read_table(spark, source_dir, "bench_runs"), read_table(spark, source_dir, "deliveries"))
+
+
 def run_interference_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_interference(read_table(spark, source_dir, "published"), read_table(spark, source_dir, "deliveries"))
 
@@ -325,6 +354,25 @@ SELECT engine, load_from, count(DISTINCT (run_id, second)) AS seconds, count(*)
 FROM k GROUP BY engine, load_from
 """
 
+COMPARE_WITH_PREVIOUS_RUN_SQL = f"""
+WITH subs AS (
+  SELECT DISTINCT run_id, trim(t) AS topic FROM (SELECT run_id, unnest(string_split(topics, ',')) AS t FROM bench_runs)
+  WHERE length(trim(t)) > 0),
+k AS (SELECT run_id, topic, latency_ms, row_number() OVER (PARTITION BY run_id, topic ORDER BY latency_ms) AS rn,
+             count(*) OVER (PARTITION BY run_id, topic) AS n FROM ({OK_LATENCIES_SQL})),
+p AS (SELECT run_id, topic, min(latency_ms) FILTER (rn * 100 >= 50 * n) AS p50_ms,
+             min(latency_ms) FILTER (rn * 100 >= 99 * n) AS p99_ms FROM k GROUP BY ALL),
+c AS (SELECT run_id, topic, count(*) AS n FROM deliveries GROUP BY ALL),
+f AS (SELECT s.run_id, s.topic, lower(trim(engine)) AS engine, started_at, coalesce(c.n, 0) / nullif(duration_s, 0) AS throughput_per_s,
+             p50_ms, p99_ms
+      FROM subs s JOIN bench_runs r ON s.run_id = r.run_id
+      LEFT JOIN c ON s.run_id = c.run_id AND s.topic = c.topic LEFT JOIN p ON s.run_id = p.run_id AND s.topic = p.topic)
+SELECT run_id, topic, lag(run_id) OVER w AS previous_run_id,
+       throughput_per_s, throughput_per_s - lag(throughput_per_s) OVER w AS throughput_change,
+       p50_ms, p50_ms - lag(p50_ms) OVER w AS p50_change_ms, p99_ms, p99_ms - lag(p99_ms) OVER w AS p99_change_ms
+FROM f WINDOW w AS (PARTITION BY engine, topic ORDER BY started_at, run_id)
+"""
+
 PRODUCER_CONFIG_CUBE_SQL = f"""
 SELECT b.acks, b.linger_ms, b.batch_size, count(DISTINCT o.run_id) AS runs, count(*) AS ok_rows,
        avg(o.latency_ms) AS mean_latency_ms
