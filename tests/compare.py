@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["topics", "bench_runs", "published", "deliveries", "offset_commits", "events"]
+TABLES = ["topics", "bench_runs", "published", "deliveries", "offset_commits", "events", "documents"]
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
