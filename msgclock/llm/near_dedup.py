@@ -199,9 +199,22 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def keep_one_of_near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
-    """The documents, all columns kept, with one of each group of near-copies."""
-    gone = checked_broadcast(near_copies(docs, width).where("not kept").select("doc_id").distinct())
-    return docs.join(gone, gone["doc_id"] == docs["doc_id"].cast("long"), "left_anti")
+    """The documents, all columns kept, with one of each group of near-copies: the one with the smallest doc_id.
+
+    A document is known by doc_id and text together, so a text stays although its doc_id
+    repeats with another one.  Of rows alike in both, any one stays."""
+    key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+    rows = cut_lineage(docs.select(key.alias("key"), docs["doc_id"].cast("long").alias("id")).groupBy("key").agg(
+        F.min("id").alias("id"), F.count("*").alias("n")))
+    groups = near_copies(docs.select(key.alias("doc_id"), "text"), width).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    members = cut_lineage(groups.join(rows, "key"))
+    first = members.groupBy("group").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("size"))
+    gone = checked_broadcast(members.join(first.where("size > 1"), "group").where("key <> first.key").select("key"))
+    repeated = checked_broadcast(rows.where("n > 1").select("key"))
+    kept = docs.join(gone, gone["key"] == key, "left_anti")
+    once = kept.join(repeated, repeated["key"] == key, "left_anti")
+    return once.union(kept.join(repeated, repeated["key"] == key, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

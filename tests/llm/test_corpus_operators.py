@@ -331,3 +331,15 @@ def test_field_labels_pages_it_has_not_seen():
     field = html_text.train(pages[:450])
     right = [label == found for blocks, labels in pages[450:] for label, found in zip(labels, html_text.decode(field, blocks))]
     assert np.mean(right) > 0.97
+
+
+def test_a_repeated_id_costs_no_text(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "a"), (2, long + " end", "b"), (2, "a text that stands nowhere else at all", "c"),
+            (3, "stored twice, word for word, in full", "d"), (3, "stored twice, word for word, in full", "d"),
+            (None, None, "e"), (None, None, "e"), (4, "", "f"), (5, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    got = near_dedup.keep_one_of_near_copies(docs)
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=str) == sorted(
+        docs.where("key <> 'b'").distinct().collect(), key=str)
