@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from msgclock.functions.timeutil import floor_to
 from msgclock.streaming.sinks import KeyedUpsertLog
@@ -32,41 +32,35 @@ BURST = T.StructType([
         T.StructField("run_id", T.LongType()), T.StructField("error", T.StringType()), T.StructField("n", T.LongType())])))])
 SLICE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("slice", T.LongType()),
                              T.StructField("bursts", T.ArrayType(BURST))])
-
-
-class BurstsOfSlice(StatefulProcessor):
-    """Keeps the bursts of failed sends of one topic and slice."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.bursts = handle.getListState("bursts", BURST)
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        found = [(start, end, Counter({(run, error): n for run, error, n in counts}))
-                 for start, end, counts in (self.bursts.get() if self.bursts.exists() else ())]
-        for frame in rows:
-            found += [(at, at, Counter({(run, error): 1})) for at, run, error in
-                      frame[["send_ms", "run_id", "error"]].astype(object).itertuples(index=False, name=None)]
-        joined: list[tuple[int, int, Counter]] = []
-        for start, end, counts in sorted(found, key=lambda burst: burst[:2]):
-            if joined and start - joined[-1][1] <= OUTAGE_GAP_MS:
-                before = joined.pop()
-                before[2].update(counts)
-                start, end, counts = before[0], max(before[1], end), before[2]
-            joined.append((start, end, counts))
-        now = [(int(start), int(end), [(int(run), error, n) for (run, error), n in counts.items()]) for start, end, counts in joined]
-        self.bursts.put(now)
-        yield pd.DataFrame({"topic": [key[0]], "slice": [key[1]], "bursts": [now]})
-
-    def close(self) -> None:
-        pass
+# Kept in either of Spark's state stores.
+STATE_SCHEMA = T.StructType([T.StructField("bursts", T.ArrayType(BURST))])
+
+
+def follow_bursts(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring the bursts of failed sends of one topic and slice up to date."""
+    found = [(start, end, Counter({(run, error): n for run, error, n in counts}))
+             for start, end, counts in (state.get[0] if state.exists else ())]
+    for frame in rows:
+        found += [(at, at, Counter({(run, error): 1})) for at, run, error in
+                  frame[["send_ms", "run_id", "error"]].astype(object).itertuples(index=False, name=None)]
+    joined: list[tuple[int, int, Counter]] = []
+    for start, end, counts in sorted(found, key=lambda burst: burst[:2]):
+        if joined and start - joined[-1][1] <= OUTAGE_GAP_MS:
+            before = joined.pop()
+            before[2].update(counts)
+            start, end, counts = before[0], max(before[1], end), before[2]
+        joined.append((start, end, counts))
+    now = [(int(start), int(end), [(int(run), error, n) for (run, error), n in counts.items()]) for start, end, counts in joined]
+    state.update((now,))
+    yield pd.DataFrame({"topic": [key[0]], "slice": [key[1]], "bursts": [now]})
 
 
 def outage_writer(published: DataFrame, table: KeyedUpsertLog, checkpoint: str) -> DataStreamWriter:
     """Follow the failed sends of a send stream; whole-row repeats count once, in whichever batch."""
     failed = published.where("NOT acked").dropDuplicates().select(
         "topic", floor_to("send_ms", SLICE_MS).alias("slice"), "send_ms", "run_id", "error")
-    bursts = failed.groupBy("topic", "slice").transformWithStateInPandas(
-        BurstsOfSlice(), SLICE_SCHEMA, "Append", "None")
+    bursts = failed.groupBy("topic", "slice").applyInPandasWithState(
+        follow_bursts, SLICE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (bursts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, batch_id: table.merge(df, batch_id)))
 
