@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from msgclock.functions.timeutil import epoch_ms, floor_to
 from msgclock.operators.floor_line import floor_lines
+from msgclock.session import task_count
 from msgclock.sources.tables import POSITION, read_table
 
 # The backlog is followed within slices of so many milliseconds, side by side.
 SLICE_MS = 60_000
+# A task matches about so many sends and receipts.
+ROWS_PER_TASK = 500_000
 
 
 def consumer_clock_drift(deliveries: DataFrame) -> DataFrame:
@@ -39,18 +42,22 @@ def consumer_backlog(published: DataFrame, deliveries: DataFrame) -> DataFrame:
     each slice of a run then gives its net change, its highest level and its level at
     the last send, and these few numbers are put in order.
     """
-    sent = published.where("acked").groupBy(*POSITION).agg(F.min("send_ms").alias("sent_ms"))
-    read = deliveries.groupBy(*POSITION).agg(F.min("received_ms").alias("read_ms"))
+    tasks = task_count(published.sparkSession, published.count() + deliveries.count(), ROWS_PER_TASK)
+    sends = published.where("acked").select(*POSITION, "send_ms").repartition(tasks, *POSITION)
+    receipts = deliveries.select(*POSITION, "received_ms").repartition(tasks, *POSITION)
+    sent = sends.groupBy(*POSITION).agg(F.min("send_ms").alias("sent_ms"))
+    read = receipts.groupBy(*POSITION).agg(F.min("received_ms").alias("read_ms"))
     waits = F.when(F.col("sent_ms") < F.col("read_ms"), 1).otherwise(0)
     nothing = F.lit(None).cast("long")
     steps = sent.join(read, POSITION).select("run_id", F.inline(F.array(
         F.struct(F.col("sent_ms").alias("at_ms"), waits.alias("change"), F.col("sent_ms").alias("sent_ms"), nothing.alias("read_ms")),
         F.struct(F.col("read_ms").alias("at_ms"), (-waits).alias("change"), nothing.alias("sent_ms"), F.col("read_ms").alias("read_ms")))))
-    levels = steps.groupBy("run_id", "at_ms").agg(
+    steps = steps.withColumn("slice", floor_to("at_ms", SLICE_MS)).repartition(tasks, "run_id", "slice")
+    levels = steps.groupBy("run_id", "slice", "at_ms").agg(
         F.sum("change").alias("change"), F.count("sent_ms").alias("records"), F.max("sent_ms").alias("sent_ms"), F.max("read_ms").alias("read_ms"))
 
     part = Window.partitionBy("run_id", "slice").orderBy("at_ms")
-    slices = (levels.withColumn("slice", floor_to("at_ms", SLICE_MS)).withColumn("level", F.sum("change").over(part))
+    slices = (levels.withColumn("level", F.sum("change").over(part))
               .groupBy("run_id", "slice").agg(
                   F.sum("change").alias("change"), F.sum("records").alias("records"), F.max("read_ms").alias("read_ms"),
                   F.max(F.struct("level", (-F.col("at_ms")).alias("minus_ms"))).alias("peak"),
