@@ -343,3 +343,20 @@ def test_a_repeated_id_costs_no_text(spark):
     assert got.columns == docs.columns
     assert sorted(got.collect(), key=str) == sorted(
         docs.where("key <> 'b'").distinct().collect(), key=str)
+
+
+def test_shingles_of_lines_of_any_length(spark):
+    """Cutting a line into stretches and pieces neither loses nor adds a shingle."""
+    pick = random.Random(4)
+    texts = ["".join(pick.choices("abcdé ", k=n)) + "." for n in (0, 1, 15, 16, 17, 127, 128, 4084, 4085, 4096, 9000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_key long, line string")
+    padded = {n: " " * 11 + text.strip() for n, text in enumerate(texts)}
+    shingles = spark.createDataFrame(
+        [(n, text[at:at + 12]) for n, text in padded.items() for at in range(len(text))], "line_key long, shingle string")
+    codes = {n: set() for n in padded}
+    for n, code in shingles.select("line_key", F.hash("shingle")).collect():
+        codes[n].add(code)
+    got = dict(rows.select("line_key", line_dedup.shingle_codes(F.col("line"))).collect())
+    assert {n: sorted(found) for n, found in got.items()} == {n: sorted(found) for n, found in codes.items()}
+    for line_key, *lowest in line_dedup.signatures(rows).collect():
+        assert lowest == [min(code ^ order for code in codes[line_key]) for order in line_dedup.ORDERS]
