@@ -32,6 +32,8 @@ SAMPLE_ROWS = 20_000
 # A word counts as known from so many documents of the sample on.
 MIN_DOCUMENTS = 5
 COUNTERFACTUAL_WEIGHT = 1.0
+# The fit goes over so many words at once, which bounds its temporary arrays.
+BLOCK_WORDS = 1 << 20
 # Sparsity and steps of the fit that chooses words, and of the one that weighs them.
 FITS = ((5e-4, 60), (1e-4, 1000))
 
@@ -102,6 +104,32 @@ def swapped(row: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(pairs), np.concatenate(codes), np.concatenate(signs)
 
 
+def _blocks(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for at in range(0, max(len(arrays[0]), 1), BLOCK_WORDS):
+        yield tuple(x[at:at + BLOCK_WORDS] for x in arrays)
+
+
+def frequent(code: np.ndarray) -> np.ndarray:
+    """The words that at least ``MIN_DOCUMENTS`` texts have, in order."""
+    code = np.sort(code)
+    n = max(len(code) - MIN_DOCUMENTS + 1, 0)
+    found = code[:n] == code[len(code) - n:]
+    found[1:] &= code[1:n] != code[:max(n - 1, 0)]  # the first of its run
+    return code[:n][found]
+
+
+def _numbered(known: np.ndarray, row: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and number in ``known`` of each word that is there."""
+    rows, columns = [], []
+    for some_rows, some_codes in _blocks(row, code):
+        at = np.searchsorted(known, some_codes)
+        there = np.append(known, known[-1:])[at] == some_codes if len(known) else np.zeros(len(at), bool)
+        there &= at < len(known)
+        rows.append(some_rows[there].astype(np.int32))
+        columns.append(at[there].astype(np.int32))
+    return np.concatenate(rows), np.concatenate(columns)
+
+
 def _descend(labels, row, column, changes, weights, bias, sparsity, steps):
     """Accelerated proximal steps from the given weights; most of them become 0."""
     pair, at, sign = changes
@@ -111,9 +139,9 @@ def _descend(labels, row, column, changes, weights, bias, sparsity, steps):
                 + 2 * COUNTERFACTUAL_WEIGHT * np.bincount(at, minlength=len(weights)) / max(pairs, 1))
     ahead, pace = weights, 1.0
     for _ in range(steps):
-        score = bias + np.bincount(row, ahead[column], n)
+        score = bias + sum(np.bincount(r, ahead[c], n) for r, c in _blocks(row, column))
         error = (1 / (1 + np.exp(-score)) - labels) / n
-        slope = np.bincount(column, error[row], len(weights))
+        slope = sum(np.bincount(c, error[r], len(weights)) for r, c in _blocks(row, column))
         if pairs:
             change = np.bincount(pair, sign * ahead[at], pairs) * 2 * COUNTERFACTUAL_WEIGHT / pairs
             slope += np.bincount(at, sign * change[pair], len(weights))
@@ -134,17 +162,19 @@ def fit(labels: np.ndarray, row: np.ndarray, code: np.ndarray) -> Model:
     mean = float(labels.mean()) if len(labels) else 0.0
     if mean in (0.0, 1.0):
         return Model(np.zeros(0, np.uint64), np.zeros(0), 40.0 * (2 * mean - 1))
-    known, column, seen = np.unique(code, return_inverse=True, return_counts=True)
-    use, weights, bias = seen >= MIN_DOCUMENTS, np.zeros(len(known)), np.log(mean / (1 - mean))
+    known, bias = frequent(code), np.log(mean / (1 - mean))
+    weights = np.zeros(len(known))
+    terms = np.concatenate([word_codes(line) for line in IDENTITY_TERMS])
     for sparsity, steps in FITS:
-        number = np.cumsum(use) - 1
-        row, column, known, weights = row[use[column]], number[column[use[column]]], known[use], weights[use]
-        pair, other, sign = swapped(row, known[column])
+        at, column = _numbered(known, row, code)
+        naming = np.isin(known, terms)[column]
+        pair, other, sign = swapped(at[naming], known[column[naming]])
         there = np.isin(other, known)
         changes = pair[there], np.searchsorted(known, other[there]), sign[there]
-        weights, bias = _descend(labels, row, column, changes, weights, bias, sparsity, steps)
+        weights, bias = _descend(labels, at, column, changes, weights, bias, sparsity, steps)
         use = weights != 0
-    return Model(known[use], weights[use], float(bias))
+        known, weights = known[use], weights[use]
+    return Model(known, weights, float(bias))
 
 
 def score(model: Model, texts: ta.Texts) -> np.ndarray:
@@ -175,7 +205,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
             .mapInArrow(_word_sets, "toxic double, codes array<long>").toArrow().combine_chunks())
     codes = sets.column("codes").combine_chunks()
     codes = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
-    row = np.repeat(np.arange(len(codes)), codes.value_lengths().to_numpy())
+    row = np.repeat(np.arange(len(codes), dtype=np.int32), codes.value_lengths().to_numpy())
     return fit(sets.column("toxic").to_numpy(), row, codes.flatten().to_numpy().view(np.uint64))
 
 

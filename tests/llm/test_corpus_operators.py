@@ -360,3 +360,19 @@ def test_shingles_of_lines_of_any_length(spark):
     assert {n: sorted(found) for n, found in got.items()} == {n: sorted(found) for n, found in codes.items()}
     for line_key, *lowest in line_dedup.signatures(rows).collect():
         assert lowest == [min(code ^ order for code in codes[line_key]) for order in line_dedup.ORDERS]
+
+
+def test_toxicity_fit_in_blocks(monkeypatch):
+    """The fit finds the same however many words it takes at once, and frequent words by their counts."""
+    pick = np.random.default_rng(2)
+    labels = (pick.random(300) < 0.4).astype(float)
+    sets = [np.unique(np.append(pick.integers(0, 90, 12), 100 + int(toxic))) for toxic in labels]
+    row, code = np.repeat(np.arange(300), [len(x) for x in sets]), np.concatenate(sets).astype(np.uint64)
+    for some in (code, code[:3], code[:0]):
+        counts = Counter(some.tolist())
+        assert toxicity.frequent(some).tolist() == sorted(w for w, n in counts.items() if n >= toxicity.MIN_DOCUMENTS)
+    whole = toxicity.fit(labels, row, code)
+    monkeypatch.setattr(toxicity, "BLOCK_WORDS", 100)
+    parts = toxicity.fit(labels, row, code)
+    assert parts.codes.tolist() == whole.codes.tolist()
+    assert np.allclose(parts.weights, whole.weights, atol=1e-5) and math.isclose(parts.bias, whole.bias, abs_tol=1e-5)
