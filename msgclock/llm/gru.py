@@ -21,12 +21,80 @@ SCORE_TEXTS = 1024
 # Words scored at once; the fewer texts are left, the longer their windows.
 SCORE_WORDS = 1 << 14
 RATE = 5e-3
+# So many weights are moved at once.
+CACHED = 1 << 14
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    x = np.exp(-x)
+def _sigmoid(x: np.ndarray) -> None:
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
     x += 1
-    return np.reciprocal(x, out=x)
+    np.reciprocal(x, out=x)
+
+
+def _with_ones(states: np.ndarray) -> np.ndarray:
+    """States with a one behind each, which a bias is multiplied with."""
+    out = np.ones((len(states), states.shape[1] + 1), np.float32)
+    out[:, :-1] = states
+    return out
+
+
+def _softmax(score: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of the share of each row's place ``own``; the scores become all shares, not yet divided by their sum,
+    which is returned too."""
+    score -= score.max(axis=1, keepdims=True)
+    row = np.arange(len(own))
+    log = score[row, own]
+    np.exp(score, out=score)
+    total = score @ np.ones(score.shape[1], np.float32)
+    log -= np.log(total)
+    return log, total
+
+
+def _slopes(share: np.ndarray, total: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Slopes of the scores that ``_softmax`` has gone over."""
+    share /= total[:, None]
+    share[np.arange(len(own)), own] -= 1
+    return share
+
+
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the one of ``to`` that ``at`` names."""
+    order = np.argsort(at.astype(np.int16), kind="stable")
+    at = at[order]
+    begin = np.flatnonzero(np.diff(at, prepend=-1))
+    to[at[begin]] += np.add.reduceat(rows.take(order, axis=0), begin)
+
+
+class Adam:
+    """Steps against the slopes, each weight at its own pace; all weights are one array."""
+
+    def __init__(self, size: int):
+        self.mean, self.spread = np.zeros(size, np.float32), np.zeros(size, np.float32)
+        self.steps = 0
+
+    def step(self, weights: np.ndarray, slopes: np.ndarray, share: float, rate: float) -> None:
+        """Move the weights by ``share`` of the slopes, and clear those."""
+        self.steps += 1
+        room = np.sqrt(1 - 0.99 ** self.steps)
+        pace = rate * room / (1 - 0.9 ** self.steps)
+        for at in range(0, len(weights), CACHED):  # stays in the processor's cache from line to line
+            part = slice(at, at + CACHED)
+            slope, mean, spread = slopes[part], self.mean[part], self.spread[part]
+            mean *= 0.9
+            move = slope * np.float32(0.1 * share)
+            mean += move
+            slope *= slope
+            slope *= np.float32(0.01 * share * share)
+            spread *= 0.99
+            spread += slope
+            np.sqrt(spread, out=move)
+            move += np.float32(1e-6 * room)
+            np.divide(mean, move, out=move)
+            move *= np.float32(pace)
+            weights[part] -= move
+            slope.fill(0)
 
 
 class Network:
@@ -60,95 +128,95 @@ class Network:
 
     def unpack(self, flat: np.ndarray) -> None:
         """Take over weights in the order of ``packed``."""
+        self.weights = self._parts(flat.copy())
+
+    def _parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of one array as weights, in the order of ``packed``."""
         ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
-        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(flat, ends))}
+        return {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), np.split(flat, ends))}
 
     def states(self, before: np.ndarray, state: np.ndarray, keep: bool = False):
-        """States that follow the words ``before`` (texts, steps), from the state carried so far."""
+        """States around the words ``before`` (texts, steps), from the state carried so far: the first
+        is that one.  Also what each step made of its word and, with ``keep``, of the state before it."""
         w, h = self.weights, HIDDEN
-        entered = w["enter"][before.T]
-        out = np.empty((before.shape[1], len(state), h), np.float32)
-        kept = []
-        for t, x in enumerate(entered):
-            turn = state @ w["again"]
-            gates = _sigmoid(x[:, :2 * h] + turn[:, :2 * h])
-            stay, use = gates[:, :h], gates[:, h:]
-            new = use * turn[:, 2 * h:]
-            new += x[:, 2 * h:]
+        made = w["enter"].take(before.T, axis=0)
+        turns = np.empty((len(made) if keep else 1, len(state), 3 * h), np.float32)
+        out = np.empty((len(made) + 1, len(state), h), np.float32)
+        out[0] = state
+        for t, x in enumerate(made):
+            turn = np.matmul(out[t], w["again"], out=turns[t if keep else 0])
+            gates, new, after = x[:, :2 * h], x[:, 2 * h:], out[t + 1]
+            gates += turn[:, :2 * h]
+            _sigmoid(gates)
+            new += gates[:, h:] * turn[:, 2 * h:]
             np.tanh(new, out=new)
-            if keep:
-                kept.append((state, stay, use, new, turn[:, 2 * h:]))
-            after = np.subtract(state, new, out=out[t])
-            after *= stay
+            np.subtract(out[t], new, out=after)
+            after *= gates[:, :h]
             after += new
-            state = after
-        return out, state, kept
+        return out, made, turns
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None):
         """Natural logarithm of each word's probability (for a rare one, its class's), given a state for each.
 
         With ``slopes``, also adds the slopes of their negative sum, and returns that of the states."""
-        w, row = self.weights, np.arange(len(words))
+        w, h = self.weights, HIDDEN
+        order = np.argsort(self.word_class[words].astype(np.int16), kind="stable")  # words of a class side by side
+        words, states = words[order], _with_ones(states.take(order, axis=0))
         of = self.word_class[words]
-        score = states @ w["class"] + w["class_bias"]
-        score -= score.max(axis=1, keepdims=True)
-        share = np.exp(score)
-        total = share.sum(axis=1, keepdims=True)
-        out = score[row, of] - np.log(total[:, 0])
+        score = states @ np.concatenate([w["class"], w["class_bias"][None]])
+        log, total = _softmax(score, of)
         back = None
         if slopes is not None:
-            share /= total
-            share[row, of] -= 1
-            slopes["class"] += states.T @ share
-            slopes["class_bias"] += share.sum(axis=0)
+            share = _slopes(score, total, of)
+            slope = states.T @ share
+            slopes["class"] += slope[:h]
+            slopes["class_bias"] += slope[h]
             back = share @ w["class"].T
-        order = np.argsort(of, kind="stable")
-        bounds = np.searchsorted(of[order], np.arange(len(self.begin)))
-        for c in range(len(self.begin) - 1):
-            at = order[bounds[c]:bounds[c + 1]]
-            mine = slice(self.begin[c], self.begin[c + 1])
-            if not len(at) or mine.stop - mine.start < 2:
+        inner = np.concatenate([w["word"], w["word_bias"][:, None]], axis=1)
+        bounds = np.searchsorted(of, np.arange(len(self.begin)))
+        for c in np.flatnonzero(np.diff(bounds)):
+            rows, mine = slice(bounds[c], bounds[c + 1]), slice(self.begin[c], self.begin[c + 1])
+            if mine.stop - mine.start < 2:
                 continue
-            state, word, row = states[at], words[at] - mine.start, np.arange(len(at))
-            score = state @ w["word"][mine].T + w["word_bias"][mine]
-            score -= score.max(axis=1, keepdims=True)
-            share = np.exp(score)
-            total = share.sum(axis=1, keepdims=True)
-            out[at] += score[row, word] - np.log(total[:, 0])
+            state, own = states[rows], words[rows] - mine.start
+            score = state @ inner[mine].T
+            more, total = _softmax(score, own)
+            log[rows] += more
             if slopes is not None:
-                share /= total
-                share[row, word] -= 1
-                slopes["word"][mine] += share.T @ state
-                slopes["word_bias"][mine] += share.sum(axis=0)
-                back[at] += share @ w["word"][mine]
-        return out, back
-
-    def _slopes(self, before: np.ndarray, words: np.ndarray, real: np.ndarray, state: np.ndarray):
-        """Slopes of the loss over one window, going back through its steps only."""
+                share = _slopes(score, total, own)
+                slope = share.T @ state
+                slopes["word"][mine] += slope[:, :h]
+                slopes["word_bias"][mine] += slope[:, h]
+                back[rows] += share @ w["word"][mine]
+        place = np.argsort(order)
+        return log[place], None if back is None else back.take(place, axis=0)
+
+    def add_slopes(self, before: np.ndarray, words: np.ndarray, real: np.ndarray, state: np.ndarray, slopes: dict) -> np.ndarray:
+        """Add the slopes of the loss over one window, going back through its steps only; returns the last state."""
         w, h = self.weights, HIDDEN
-        slopes = {k: np.zeros_like(v) for k, v in w.items()}
-        out, last, kept = self.states(before, state, keep=True)
+        out, made, turns = self.states(before, state, keep=True)
         real = real.T
-        _, back = self.log_probabilities(out[real], words.T[real], slopes)
-        above = np.zeros_like(out)
-        above[real] = back
-        carried = np.zeros_like(state)
-        entered = np.empty((len(kept), len(state), 3 * h), np.float32)
-        for t in range(len(kept) - 1, -1, -1):
-            state, stay, use, new, turn = kept[t]
-            d = above[t] + carried
-            d_new = d * (1 - stay) * (1 - new * new)
-            d_stay = d * (state - new) * stay * (1 - stay)
-            d_use = d_new * turn * use * (1 - use)
-            entered[t] = np.concatenate([d_stay, d_use, d_new], axis=1)
-            gates = np.concatenate([d_stay, d_use, d_new * use], axis=1)
-            slopes["again"] += state.T @ gates
-            carried = d * stay + gates @ w["again"].T
-        flat = before.T.ravel()
-        order = np.argsort(flat, kind="stable")
-        begin = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        slopes["enter"][flat[order[begin]]] = np.add.reduceat(entered.reshape(len(flat), -1)[order], begin)
-        return {k: v / max(real.sum(), 1) for k, v in slopes.items()}, last
+        above = np.zeros(out[1:].shape, np.float32)
+        _, above[real] = self.log_probabilities(out[1:][real], words.T[real], slopes)
+        stay, use, new = (made[:, :, i * h:(i + 1) * h] for i in range(3))
+        # how each part of a step changes with the state behind it
+        to_new = (1 - stay) * (1 - new * new)
+        change = np.empty((*out[1:].shape[:2], 3, h), np.float32)
+        np.multiply((out[:-1] - new) * stay, 1 - stay, out=change[:, :, 0])
+        np.multiply(to_new * turns[:, :, 2 * h:], use * (1 - use), out=change[:, :, 1])
+        np.multiply(to_new, use, out=change[:, :, 2])
+        back, carried = np.ascontiguousarray(w["again"].T), 0
+        for t in range(len(made) - 1, -1, -1):
+            d = above[t]
+            d += carried
+            change[t] *= d[:, None]
+            carried = change[t].reshape(len(d), 3 * h) @ back
+            carried += d * stay[t]
+        flat = change.reshape(-1, 3 * h)
+        slopes["again"] += out[:-1].reshape(-1, h).T @ flat
+        np.multiply(above, to_new, out=change[:, :, 2])
+        _add_rows(slopes["enter"], before.T.ravel(), flat)
+        return out[-1]
 
     @staticmethod
     def windows(texts: list[np.ndarray], together: int, length: Callable[[int], int]):
@@ -180,8 +248,10 @@ class Network:
         """Truncated backpropagation: states are carried from window to window, slopes aren't.
 
         ``only`` is the number of the one round to do, at the rates it has among all."""
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        flat = np.frombuffer(self.packed(), np.float32).copy()
+        self.weights = self._parts(flat)
+        sums, adam = np.zeros_like(flat), Adam(len(flat))
+        slopes = self._parts(sums)
         # each part begins with the last word of the one before
         parts = [text[at:at + TRAIN_STRETCH + 1] for text in self._begun(texts)
                  for at in range(0, len(text) - 1, TRAIN_STRETCH)]
@@ -190,22 +260,17 @@ class Network:
         for _ in range(rounds if only is None else 1):
             for group, begins, before, words, real in self.windows(parts, TRAIN_TEXTS, lambda n: TRAIN_WINDOW):
                 state = np.zeros((len(group), HIDDEN), np.float32) if begins else state[:len(group)]
-                slopes, state = self._slopes(before, words, real, state)
+                state = self.add_slopes(before, words, real, state, slopes)
                 step += 1
-                rate = RATE * (1 - (before_it + step) / (rounds * steps + 1))
-                for k, slope in slopes.items():
-                    mean[k] += 0.1 * (slope - mean[k])
-                    spread[k] += 0.01 * (slope * slope - spread[k])
-                    self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (
-                        np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)
+                adam.step(flat, sums, 1 / max(real.sum(), 1), RATE * (1 - (before_it + step) / (rounds * steps + 1)))
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Logarithm (base 10) of each whole text's probability."""
         out = np.zeros(len(texts))
         for group, begins, before, words, real in self.windows(self._begun(texts), SCORE_TEXTS, lambda n: SCORE_WORDS // n):
             state = np.zeros((len(group), HIDDEN), np.float32) if begins else state[:len(group)]
-            states, state, _ = self.states(before, state)
-            found = np.zeros(real.T.shape)
-            found[real.T], _ = self.log_probabilities(states[real.T], words.T[real.T])
+            states = self.states(before, state)[0]
+            state, found = states[-1], np.zeros(real.T.shape)
+            found[real.T], _ = self.log_probabilities(states[1:][real.T], words.T[real.T])
             out[group] += found.sum(axis=0)
         return out / np.log(10)

@@ -306,6 +306,27 @@ def test_network_learns_an_order_of_words():
     assert network.score([text])[0] > 0.5 * before
 
 
+def test_slopes_of_the_network():
+    """Moving all weights a little changes a window's probability as its slopes say."""
+    pick = np.random.default_rng(3)
+    network = language_model.Network(np.arange(200, 0, -1), 9)
+    for w in network.weights.values():
+        w += 0.2 * pick.standard_normal(w.shape).astype(np.float32)
+    words = pick.integers(0, 201, (6, 12)).astype(np.int32)
+    real = np.arange(11) < pick.integers(3, 12, (6, 1))
+    start = np.zeros((6, 32), np.float32)
+    slopes = {k: np.zeros_like(w) for k, w in network.weights.items()}
+    network.add_slopes(words[:, :-1], words[:, 1:], real, start, slopes)
+    for name, w in network.weights.items():
+        before, move, loss = w.copy(), slopes[name] / np.linalg.norm(slopes[name]), []
+        for way in (-0.02, 0.02):
+            w[:] = before + np.float32(way) * move
+            states = network.states(words[:, :-1], start)[0][1:]
+            loss.append(-network.log_probabilities(states[real.T], words[:, 1:].T[real.T])[0].sum(dtype=float))
+        w[:] = before
+        assert math.isclose((loss[1] - loss[0]) / 0.04, np.linalg.norm(slopes[name]), rel_tol=0.02), name
+
+
 def test_main_text_of_pages(spark):
     page = ("<title>T</title><div class=menu><a>Home</a></div><div id=content><h1>Bridge &amp; road</h1><p>It opened&nbsp;on "
             "<b>Monday</b>\n after years of work.<script>x='</p>'</script></p><div class=ad>Buy shoes now, they are cheap.</div>"
