@@ -383,6 +383,20 @@ def test_shingles_of_lines_of_any_length(spark):
         assert lowest == [min(code ^ order for code in codes[line_key]) for order in line_dedup.ORDERS]
 
 
+def test_marks_rule_out_unlike_lines_only(spark):
+    pick = random.Random(8)
+    base = "".join(pick.choices("abcdefgh ", k=300)) + "."
+    texts = [base, *(base[:at] + "#" + base[at + 1:] for at in range(0, 300, 60)), base[:240], base[:150] + base[:150][::-1]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_key long, line string")
+    found = rows.join(line_dedup.marks(rows), "line_key").withColumn("marks_most", F.length("line") + 11)
+    pairs = found.toDF("one", "one_line", "one_marks", "one_marks_most").crossJoin(
+        found.toDF("other", "other_line", "other_marks", "other_marks_most"))
+    got = pairs.select("one", "other", line_dedup._may_be_alike("one_marks", "other_marks").alias("may"),
+                       line_dedup._lines_alike("one_line", "other_line").alias("alike")).collect()
+    assert all(r.may for r in got if r.alike) and sum(r.alike for r in got) > len(texts)
+    assert not any(r.may for r in got if r.one != r.other and len(texts) - 1 in (r.one, r.other))
+
+
 def test_toxicity_fit_in_blocks(monkeypatch):
     """The fit finds the same however many words it takes at once, and frequent words by their counts."""
     pick = np.random.default_rng(2)
